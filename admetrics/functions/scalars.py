@@ -78,12 +78,12 @@ def is_decimal_text(col: Column, int_digits: int, frac_digits: int) -> Column:
 
 def is_date_text(col: Column) -> Column:
     """A real calendar date written yyyy-MM-dd."""
-    return col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(col, F.lit("yyyy-MM-dd")).isNotNull()
+    return col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
 
 
 def date_text_to_ts(col: Column) -> Column:
     """yyyy-MM-dd text to midnight as TIMESTAMP_NTZ."""
-    return F.try_to_date(col, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
+    return F.try_to_date(col, "yyyy-MM-dd").cast("timestamp_ntz")
 
 
 def null_safe_equal(left, right, columns: list[str]) -> Column:

@@ -1,16 +1,23 @@
-"""Reference SQL kept beside the jobs: one `<query>.sql` file per query it can state.
+"""Reference SQL kept beside the jobs, one statement per query it can state.
 
-Each file is plain SQL over the landed tables registered as views under
-their table names; tests run it (with DuckDB) and compare it with the job.
+Statements are the `<QUERY>_SQL` constants of `reference_sql` and any
+`<query>.sql` file in this folder; each runs over the landed tables
+registered as views under their table names. Tests run them with DuckDB and
+compare them with the jobs.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from admetrics.plans import reference_sql as _sql
+
 _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    """{query name: SQL text} for every reference SQL file of the jobs."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """{query name: SQL text} for every query with reference SQL."""
+    out = {name[:-4].lower(): value for name, value in vars(_sql).items()
+           if name.endswith("_SQL") and not name.startswith("_") and isinstance(value, str)}
+    out.update({p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))})
+    return out

@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admetrics.functions.scalars import ts
 from admetrics.operators import fact as fact_ops
 from admetrics.operators import metadata, records, reshape, runs
 from admetrics.operators.layout import rewrite_table, store_table
-from admetrics.operators.validate import split_load_errors
-from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY
+from admetrics.operators.validate import is_valid_record, split_load_errors
+from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY, LANDING_ORDER, RECORD_KEY
 from admetrics.session import run_folder
 from admetrics.sources import sinks
 from admetrics.sources.tables import Tables
@@ -107,44 +107,82 @@ def incremental_insights_load(spark: SparkSession, data_dir: str, out: str | Non
     return read_fact(spark, fact_path)
 
 
-def _read_mark(spark: SparkSession, marks: str) -> int:
-    if not sinks.path_exists(spark, marks):
+def _done_steps(spark: SparkSession, steps: str) -> int:
+    """Highest committed step: the saved mark is the set of step folders moved into `steps`."""
+    if not sinks.path_exists(spark, steps):
         return 0
-    row = spark.read.parquet(marks).agg(F.max("step").alias("step")).first()
-    return int(row["step"] or 0)
+    fs, folder = sinks._jvm_path(spark, steps)
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return max([int(n.split("=", 1)[1]) for n in names if n.startswith("step=")] or [0])
+
+
+def daily_step_rows(recs: DataFrame, days: DataFrame) -> DataFrame:
+    """For every landing day k: its valid records, latest per natural key, typed with load id k.
+
+    One distributed pass computes every day's upsert rows; `days` maps each
+    landing date to its step number (one row per day of the span).
+    """
+    valid = recs.filter(is_valid_record(recs)).withColumn("_day", F.to_date("landed_at"))
+    winners = fact_ops.latest_per_key(valid, RECORD_KEY + ["_day"], LANDING_ORDER).join(days, "_day")
+    winners = winners.select(
+        "*", F.col("landed_at").alias("_landed_at"), F.col("record_pos").alias("_record_pos"),
+        F.timestamp_add("DAY", F.lit(1), F.col("_day").cast("timestamp_ntz")).alias("_load_time"))
+    typed = fact_ops.to_fact(winners, load_id=F.col("step"), load_time=F.col("_load_time"),
+                             keep=ORDER_COLS + ["step", "_load_time"])
+    return typed.drop("_load_time").withColumn(PARTITION_COL, F.to_date("report_start_dt"))
 
 
 def backfill_insights_daily(spark: SparkSession, data_dir: str, out: str | None = None,
                             stop_after: int | None = None) -> DataFrame:
     """Rebuild the fact by replaying landing days oldest first, one upsert per day.
 
-    Day k loads with load id k and load time the midnight ending day k. After
-    each day a mark (step k) is written; a later run with the same `out`
-    resumes after the mark. `stop_after` ends the run after that many days.
+    Day k's upsert rows (its valid records, latest per natural key, load id k,
+    load time the midnight ending day k) are computed for all days in one
+    distributed pass into a staging table partitioned by step. The days are
+    then committed in date order by moving step k's folder into the step log;
+    the committed folders are the saved mark, so a later run with the same
+    `out` resumes after the highest committed step. The fact is the merge of
+    all committed steps (later landing wins), compacted into a table
+    partitioned by report date. `stop_after` ends the run after that many days.
     """
     folder = _folder(spark, out, "backfill_insights_daily")
     recs = Tables(spark, data_dir).insight_records
-    fact_path, marks = f"{folder}/fact", f"{folder}/marks"
-    days = [r["d"] for r in recs.select(F.to_date("landed_at").alias("d")).distinct().orderBy("d").collect()]
-    done = _read_mark(spark, marks)
+    staged, steps, fact_path = f"{folder}/staged", f"{folder}/steps", f"{folder}/fact"
+    days = recs.select(F.to_date("landed_at").alias("_day")).distinct()
+    # one row per landing day: bounded by the span of days, numbered in date order
+    days = days.select("_day", F.row_number().over(Window.orderBy("_day")).cast("int").alias("step"))
+    if not sinks.path_exists(spark, f"{staged}/_SUCCESS"):
+        daily_step_rows(recs, days).write.mode("overwrite").option("compression", "zstd") \
+            .partitionBy("step").parquet(staged)
+    total = days.agg(F.max("step")).first()[0] or 0
+    done = _done_steps(spark, steps)
+    fs, _ = sinks._jvm_path(spark, folder)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(steps))
     ran = 0
-    for step, day in enumerate(days, start=1):
-        if step <= done:
-            continue
+    for step in range(done + 1, total + 1):
         if stop_after is not None and ran >= stop_after:
             break
-        start = dt.datetime.combine(day, dt.time())
-        end = start + dt.timedelta(days=1)
-        todays = recs.filter((F.col("landed_at") >= _ntz(start)) & (F.col("landed_at") < _ntz(end)))
-        rows = stored_fact_rows(todays, step, end.strftime("%Y-%m-%d %H:%M:%S"))
-        sinks.upsert_partitions(spark, fact_path, rows, FACT_KEY, STORED_ORDER, PARTITION_COL,
-                                f"{folder}/staging")
-        spark.createDataFrame([(step, end)], "step int, mark timestamp_ntz").write.mode("append") \
-            .parquet(marks)
+        src = jvm.org.apache.hadoop.fs.Path(f"{staged}/step={step}")
+        dst = jvm.org.apache.hadoop.fs.Path(f"{steps}/step={step}")
+        if fs.exists(src):
+            fs.rename(src, dst)
+        else:
+            fs.mkdirs(dst)
         ran += 1
+    merged = _merged_steps(spark, steps, recs)
+    if stop_after is not None and _done_steps(spark, steps) < total:
+        return merged.select(*FACT_COLUMNS)
+    sinks.write_table(merged, fact_path, partition_by=[PARTITION_COL], sort_by=["account_id", "ad_id"])
     return read_fact(spark, fact_path)
 
 
+def _merged_steps(spark: SparkSession, steps: str, recs: DataFrame) -> DataFrame:
+    """Latest row per natural key over every committed step."""
+    schema = stored_fact_rows(recs.limit(0)).schema
+    return fact_ops.latest_per_key(spark.read.schema(schema).parquet(steps), FACT_KEY, STORED_ORDER)
+
+
 def extract_insights_csv(spark: SparkSession, data_dir: str, out: str | None = None, prefix: str = "test",
                          run_time: dt.datetime | None = None) -> DataFrame:
     """Write the extract as one headed UTF-8 CSV named `<prefix>_extract_<yyyyMMddHHmm>.csv`.

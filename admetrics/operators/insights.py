@@ -171,9 +171,9 @@ def approx_reach_by_campaign(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     Reach uses HyperLogLog++ (`approx_count_distinct`) with relative standard
     deviation `rsd`: a fixed-size sketch per group, merged across partitions.
     """
-    imps = events.filter(normalized_event_type(F.col("event_type")) == "impression")
+    imps = unique_events(events.filter(normalized_event_type(F.col("event_type")) == "impression"))
     return imps.groupBy("campaign_id", F.trunc(F.to_date("event_ts"), "month").alias("month")).agg(
-        F.count_distinct("event_id").alias("impressions"),
+        F.count(F.lit(1)).alias("impressions"),
         F.approx_count_distinct("viewer_id", rsd).alias("reach_estimate"),
     )
 

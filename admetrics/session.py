@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 # Settings every job relies on: ANSI semantics, UTC session clock, adaptive execution.
 SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
@@ -19,7 +23,14 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs assume; static settings are left as they are."""
+    """Apply the runtime settings the jobs assume; static settings are left as they are.
+
+    Python workers look for this package where the driver found it, in case it isn't installed.
+    """
+    environment = spark.sparkContext.environment
+    paths = [p for p in environment.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if PACKAGE_PARENT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, PACKAGE_PARENT])
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
     return spark
@@ -41,6 +52,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")  # one machine: any folder is shared
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for the tables they write"

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admetrics.llm import chat, packing, rules, url_filter
+from admetrics.llm import chat, language, packing, quality, rules, token_counts, url_filter, warc
 from admetrics.session import configure
 from admetrics.sources.tables import read_table
 
+QUALITY_THRESHOLD = 0.3
 URL_ALLOW = ["org/", "com/fr/"]
 URL_BLOCK = ["example.org/es/", "example.org/en/1", "com/de/"]
 
@@ -24,6 +25,24 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, weighing its text against the declared language and its source."""
+    docs = _read(spark, data_dir, "documents")
+    models = language.learn_languages(docs.withColumnRenamed("lang", "declared"))
+    rows = docs.select("doc_id", "text", "lang", "source")
+    found = language.identify_languages(rows, models, declared="lang", address="source")
+    return found.select("doc_id", "language", "confidence", F.col("lang").alias("declared"), "accepted")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's language, from its text, its markup's declaration, its address and its host's other pages."""
+    pages = _read(spark, data_dir, "pages").select(
+        "page_id", "url", F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", 1).alias("declared"),
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ").alias("text"))
+    found = language.identify_languages(pages, language.learn_languages(pages), declared="declared", address="url")
+    return found.select("page_id", "url", "declared", "language", "confidence", "accepted")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of up to 4096 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack_documents(_read(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -36,6 +55,29 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(_read(spark, data_dir, "conversations"))
 
 
+def quality_model(spark: SparkSession, data_dir: str):
+    """The classifier's weights, learned from labelled documents outside the held-out fifth."""
+    labels = _read(spark, data_dir, "labels").where(~_held_out()).withColumnRenamed("quality", "label")
+    return quality.train_quality_model(_read(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, and whether it belongs to the fifth that training never sees."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every line of every document."""
+    return token_counts.count_section_tokens(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and the verdict of the quality rules."""
     return rules.apply_quality_rules(_read(spark, data_dir, "documents"))
@@ -44,3 +86,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or by the model trained on those that rules decide."""
     return url_filter.filter_urls(_read(spark, data_dir, "pages"), URL_ALLOW, URL_BLOCK)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, with its payload's digest and what it revisits."""
+    return warc.archive_round_trip(_read(spark, data_dir, "pages"))

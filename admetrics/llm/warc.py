@@ -2,7 +2,7 @@
 
 A payload longer than a chunk becomes a series of WARC segments: one row, and one archive record,
 for each record id and chunk number. Archives are plain text files in which every record begins
-with the WARC version line. A payload that contains that line is cut inside it, so readers can
+with the WARC version line. A payload that contains its beginning is cut inside it, so readers can
 split archives there and share a large file between tasks.
 """
 
@@ -42,11 +42,11 @@ def first_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
 
 def payload_chunks(pages: DataFrame, chunk_chars: int) -> DataFrame:
     """One row per page and chunk (chunk_no from 0, chunk); an empty payload is one empty chunk."""
-    parts = F.split("payload", r"(?<=WARC/)(?=1\.1\r\n)")
+    parts = F.split("payload", r"(?<=WARC/)(?=1\.1)")
     cut = lambda part: F.transform(
         F.sequence(F.lit(0), F.floor(F.greatest(F.length(part) - 1, F.lit(0)) / chunk_chars).cast("int")),
         lambda k: F.substring(part, k * chunk_chars + 1, F.lit(chunk_chars)))
-    chunks = F.when(F.length("payload") <= F.least(F.lit(chunk_chars), F.lit(9)), F.array("payload")).otherwise(
+    chunks = F.when((F.length("payload") <= chunk_chars) & ~F.col("payload").contains("WARC/1.1"), F.array("payload")).otherwise(
         F.flatten(F.transform(parts, cut)))
     return pages.withColumn("_chunks", chunks).drop("payload").select(
         *[c for c in pages.columns if c != "payload"], F.size("_chunks").alias("n_chunks"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admetrics.llm import chat, language, packing, quality, rules, token_counts, url_filter, warc
+from admetrics.llm import chat, language, packing, quality, rules, similar, token_counts, url_filter, warc
 from admetrics.session import configure
 from admetrics.sources.tables import read_table
 
@@ -83,6 +83,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.apply_quality_rules(_read(spark, data_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates: 85 percent of their runs of four words in common."""
+    return similar.similar_documents(_read(spark, data_dir, "documents"), size=4, percent=85)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked, by rule or by the model trained on those that rules decide."""
     return url_filter.filter_urls(_read(spark, data_dir, "pages"), URL_ALLOW, URL_BLOCK)

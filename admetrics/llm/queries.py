@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admetrics.llm import chat, language, packing, quality, rules, similar, token_counts, url_filter, warc
+from admetrics.llm import chat, decontaminate, language, packing, quality, rules, similar, token_counts, url_filter, warc
 from admetrics.session import configure
 from admetrics.sources.tables import read_table
 
@@ -55,10 +56,10 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.format_conversations(_read(spark, data_dir, "conversations"))
 
 
-def quality_model(spark: SparkSession, data_dir: str):
-    """The classifier's weights, learned from labelled documents outside the held-out fifth."""
+def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> np.ndarray:
+    """The classifier's weights, learned from the labelled ones of `docs` outside the held-out fifth."""
     labels = _read(spark, data_dir, "labels").where(~_held_out()).withColumnRenamed("quality", "label")
-    return quality.train_quality_model(_read(spark, data_dir, "documents"), labels)
+    return quality.train_quality_model(docs, labels)
 
 
 def _held_out() -> Column:
@@ -68,7 +69,7 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether it belongs to the fifth that training never sees."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
-    scored = quality.score_quality(docs, quality_model(spark, data_dir))
+    scored = quality.score_quality(docs, quality_model(spark, data_dir, docs))
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
 
@@ -78,6 +79,14 @@ def section_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_section_tokens(_read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the share of its words found in order."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    reference = decontaminate.learn_reference(docs, _read(spark, data_dir, "benchmark"))
+    found = decontaminate.find_leaks(docs, reference).select("doc_id", F.explode("leaks").alias("leak"))
+    return found.select("doc_id", "leak.item_id", "leak.share")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and the verdict of the quality rules."""
     return rules.apply_quality_rules(_read(spark, data_dir, "documents"))

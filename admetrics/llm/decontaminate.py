@@ -99,7 +99,8 @@ def latent_space(passages: DataFrame, terms: int, rank: int, seed: int = 7) -> n
 def learn_reference(docs: DataFrame, benchmark: DataFrame) -> Reference | None:
     """Passages of `benchmark` (item_id, text) with word weights from all of `docs` (text); None without any words.
 
-    The benchmark has to fit in memory: it and its latent spaces are sent to every task.
+    Words of more than a tenth of all texts carry no weight, so a passage of such words alone isn't
+    found. The benchmark has to fit in memory: it and its latent spaces are sent to every task.
     """
     spark = docs.sparkSession
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null").toArrow()

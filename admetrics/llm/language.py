@@ -46,7 +46,8 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         d = np.concatenate([_LETTERS[data], np.full(2, 0x20, np.uint32)])
         a, b, c = d[:-2], d[1:-1], d[2:]
         buckets = ((a << 16 | b << 8 | c) * np.uint32(2654435761)) >> np.uint32(16)
-        buckets[b == 0x20] = 0  # spans two words or rows
+        buckets[b == 0x20] = 0  # spans two words
+        buckets[begins[1:] - 1] = 0  # spans two rows
         yield first, last, buckets, begins
 
 

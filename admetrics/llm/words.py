@@ -100,7 +100,7 @@ def row_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarr
     while first < len(texts):
         done = total[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(total, done + BLOCK_BYTES, side="right")))
-        part = texts.slice(first, last - first)
+        part = pa.concat_arrays([texts.slice(first, last - first), pa.array([""], texts.type)])
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part), "\n")
         yield (first, last, np.frombuffer(joined[0].as_buffer() or b"", np.uint8),
                np.concatenate([[0], np.cumsum(sizes[first:last])]))
@@ -113,11 +113,8 @@ def word_blocks(texts: pa.Array, classes: np.ndarray = WORDS, codes: np.ndarray
         kinds = classes[data]
         edges = np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [len(data)]])
         starts, ends = edges[:-1], edges[1:]
-        if len(data):
-            real = kinds[starts] != 0
-            starts, ends = starts[real], ends[real]
-        else:
-            starts = ends = starts[:0]
+        real = kinds[starts] != 0
+        starts, ends = starts[real], ends[real]
         yield Block(first, last, data, starts, ends, hash_spans(data, starts, ends, codes),
                     np.searchsorted(starts, begins))
 

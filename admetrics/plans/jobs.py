@@ -8,6 +8,7 @@ takes a fresh run folder under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ INSIGHTS_PROCESS = "etl_extract_ads_insights"
 PARTITION_COL = "report_date"
 # Stored alongside the fact so later landings can be recognised by any writer.
 ORDER_COLS = ["_landed_at", "_record_pos"]
-STORED_ORDER = ["_landed_at", "cidw_extractfilename", "_record_pos"]
+STORED_ORDER = ["_landed_at", "cidw_extractfilename", "_record_pos", "cidw_etlload_id"]  # a reload replaces its row
 
 
 def _ntz(value: dt.datetime):
@@ -147,15 +148,16 @@ def backfill_insights_daily(spark: SparkSession, data_dir: str, out: str | None
     """
     folder = _folder(spark, out, "backfill_insights_daily")
     recs = Tables(spark, data_dir).insight_records
-    staged, steps, fact_path = f"{folder}/staged", f"{folder}/steps", f"{folder}/fact"
+    steps, fact_path = f"{folder}/steps", f"{folder}/fact"
     days = recs.select(F.to_date("landed_at").alias("_day")).distinct()
     # one row per landing day: bounded by the span of days, numbered in date order
     days = days.select("_day", F.row_number().over(Window.orderBy("_day")).cast("int").alias("step"))
-    if not sinks.path_exists(spark, f"{staged}/_SUCCESS"):
-        daily_step_rows(recs, days).write.mode("overwrite").option("compression", "zstd") \
-            .partitionBy("step").parquet(staged)
     total = days.agg(F.max("step")).first()[0] or 0
     done = _done_steps(spark, steps)
+    staged = f"{folder}/staged/{uuid.uuid4().hex}"  # of this run: days may have landed since the last one
+    if done < total:
+        daily_step_rows(recs, days.filter(F.col("step") > done)).write.option("compression", "zstd") \
+            .partitionBy("step").parquet(staged)
     fs, _ = sinks._jvm_path(spark, folder)
     jvm = spark.sparkContext._jvm
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(steps))

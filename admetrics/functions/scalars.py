@@ -86,14 +86,5 @@ def date_text_to_ts(col: Column) -> Column:
     return F.try_to_date(col, "yyyy-MM-dd").cast("timestamp_ntz")
 
 
-def null_safe_equal(left, right, columns: list[str]) -> Column:
-    """Join condition comparing key columns with NULL equal to NULL."""
-    cond = None
-    for c in columns:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def normalized_event_type(col: Column) -> Column:
     return F.lower(F.trim(col))

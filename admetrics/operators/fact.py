@@ -111,11 +111,6 @@ def build_fact(records: DataFrame, load_id: int | Column = 1, load_time: str | C
     return to_fact(current_valid_records(records), load_id, load_time, source_system, data_breakdown, is_test)
 
 
-def single_day(fact: DataFrame) -> DataFrame:
-    """Fact rows covering exactly one day (multi-day report spans are left out)."""
-    return fact.filter(F.col("report_start_dt") == F.col("report_end_dt"))
-
-
 __all__ = [
     "FACT_COLUMNS",
     "add_audit_columns",
@@ -123,6 +118,5 @@ __all__ = [
     "current_valid_records",
     "latest_per_key",
     "row_hash",
-    "single_day",
     "to_fact",
 ]

@@ -7,12 +7,16 @@ stored-table statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from admetrics.functions.scalars import ts
 from admetrics.schemas import FACT_KEY
+from admetrics.sources.sinks import list_files
 
 SCORECARD_DAYS = 30
 
@@ -80,6 +84,44 @@ def control_total_mismatches(control: DataFrame, transfers: DataFrame) -> DataFr
     ).filter(F.col("issue").isNotNull())
 
 
+def load_tracker_report(tracker: DataFrame) -> DataFrame:
+    """The load log of other feeds under readable names, newest load first."""
+    def count(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    return tracker.orderBy(F.desc("cidw_load_dttm")).select(
+        F.col("cidw_etlload_id").alias("load id"),
+        F.col("cidw_etlprocess_id").alias("process id"),
+        F.col("cidw_load_dttm").alias("utc time processed"),
+        F.col("source").alias("data source"),
+        "entity",
+        F.col("cidw_extractfilename").alias("filename in error"),
+        count("noofprocessedrecs").alias("records processed"),
+        count("noofloadedrecs").alias("records loaded"),
+        count("nooferrorrecs").alias("records in error"),
+        count("noofuniquekeys").alias("number of uniques"),
+        F.col("isbadfile").alias("bad file?"),
+        F.coalesce("badfilereason", F.lit("N/A")).alias("bad file reason"),
+    )
+
+
+def feed_delivery_gaps(transfers: DataFrame, tracker: DataFrame, as_of: str) -> DataFrame:
+    """Stretches of days before `as_of` on which a feed delivered nothing, from its first delivery on.
+
+    Deliveries are reduced to one row per feed and day before the window over a feed's days.
+    """
+    day = F.to_date("cidw_load_dttm").alias("day")
+    end = F.to_date(ts(as_of))
+    days = transfers.where("transfer_status = 'S'").select(F.lit("transfer").alias("log"), F.col("processname").alias("feed"), day) \
+        .unionByName(tracker.select(F.lit("tracker").alias("log"), F.concat("source", F.lit("/"), "entity").alias("feed"), day)) \
+        .where(F.col("day") < end).distinct()
+    following = F.coalesce(F.lead("day").over(Window.partitionBy("log", "feed").orderBy("day")), end)
+    gaps = days.withColumn("_next", following).where(F.datediff("_next", "day") > 1)
+    return gaps.select(
+        "log", "feed", F.date_add("day", 1).alias("gap_start"), F.date_sub("_next", 1).alias("gap_end"),
+        (F.datediff("_next", "day") - 1).alias("missing_days"), (F.col("_next") == end).alias("is_open"))
+
+
 # (column, constraint) pairs checked by `check_quality`, in report order.
 CONSTRAINTS = [
     ("ad_id", "not_null"),
@@ -170,53 +212,34 @@ def relationship_stats(parent: DataFrame, parent_key: str, child: DataFrame, chi
     )
 
 
-FOOTER_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("compressed", T.BooleanType()),
-])
-
-
-def _footer_codecs(batches):
-    """Per Parquet file path, whether any column chunk uses a compression codec (footer only)."""
-    import pandas as pd
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for pdf in batches:
-        flags = []
-        for path in pdf["file_path"]:
-            fs, inner = pafs.FileSystem.from_uri(path)
-            with fs.open_input_file(inner) as fh:
-                meta = pq.ParquetFile(fh).metadata
-            codecs = {
-                meta.row_group(g).column(c).compression
-                for g in range(meta.num_row_groups) for c in range(meta.num_columns)
-            }
-            flags.append(any(codec.upper() != "UNCOMPRESSED" for codec in codecs))
-        yield pd.DataFrame({"file_path": pdf["file_path"], "compressed": flags})
+def _footers(batches):
+    """Rows and compression of each listed Parquet file, from its footer alone."""
+    for files in batches:
+        found = []
+        for path in files["path"]:
+            # Spark's names for local and S3 addresses, as Arrow spells them
+            fs, inner = FileSystem.from_uri(re.sub(r"^file:/+", "file:///", re.sub(r"^s3[an]:", "s3:", path)))
+            with fs.open_input_file(inner) as file:
+                footer = ParquetFile(file).metadata
+            codecs = {footer.row_group(g).column(c).compression
+                      for g in range(footer.num_row_groups) for c in range(footer.num_columns)}
+            found.append((footer.num_rows, bool(codecs - {"UNCOMPRESSED"})))
+        yield files[["length"]].assign(rows=[f[0] for f in found], compressed=[f[1] for f in found])
 
 
-def table_stats(tables: dict[str, DataFrame], as_of: str) -> DataFrame:
+def table_stats(spark: SparkSession, paths: dict[str, str], as_of: str) -> DataFrame:
     """Per stored table: day of `as_of`, row count, size in MB (rounded up) and compression flag.
 
-    Row counts and sizes come from the scan's file metadata; the codec is read
-    from each file's Parquet footer on the executors.
+    Everything comes from the file listing and the Parquet footers, read on the
+    executors; no row is scanned. A file without rows has no codec.
     """
     out = None
-    for name, df in tables.items():
-        files = df.select(F.col("_metadata.file_path").alias("file_path"),
-                          F.col("_metadata.file_size").alias("file_size")) \
-            .groupBy("file_path", "file_size").agg(F.count(F.lit(1)).alias("_rows"))
-        codecs = files.select("file_path").mapInPandas(_footer_codecs, FOOTER_SCHEMA)
-        per_file = files.join(codecs, "file_path", "left")
-        row = per_file.agg(
-            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("tablerowcount"),
-            F.ceil(F.coalesce(F.sum("file_size"), F.lit(0)) / F.lit(1048576)).cast("bigint").alias("tablesize_mb"),
-            F.when(F.max(F.col("compressed").cast("int")) == 1, F.lit("Y")).otherwise(F.lit("N"))
-            .alias("iscompressed"),
-        ).select(
-            F.to_date(ts(as_of)).alias("statsdate"), F.lit(name).alias("tablename"),
-            "tablerowcount", "tablesize_mb", "iscompressed",
-        )
+    for name, path in paths.items():
+        files = list_files(spark, path, "*.parquet").mapInPandas(_footers, "length long, rows long, compressed boolean")
+        row = files.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("tablerowcount"),
+            F.ceil(F.coalesce(F.sum("length"), F.lit(0)) / F.lit(1048576)).cast("bigint").alias("tablesize_mb"),
+            F.when(F.bool_or("compressed"), "Y").otherwise("N").alias("iscompressed"))
+        row = row.select(F.to_date(ts(as_of)).alias("statsdate"), F.lit(name).alias("tablename"), "*")
         out = row if out is None else out.unionByName(row)
     return out

@@ -210,3 +210,26 @@ def insights_events_reconciliation(fact: DataFrame, events: DataFrame, tolerance
     flag = F.when(F.col("_r").isNull() | F.col("_e").isNull() | F.coalesce(gap, F.lit(False)), 1).otherwise(0)
     return both.select("ad_id", "day", "reported_impressions", "event_impressions", "reported_spend",
                        "event_spend", flag.alias("flag"))
+
+
+def campaign_audience_overlap(events: DataFrame) -> DataFrame:
+    """Per pair of an account's campaigns with viewers in common: both audiences and what they share.
+
+    Viewers who saw the same campaigns are counted together first, so pairs are formed once per
+    distinct set of campaigns and not once per viewer.
+    """
+    seen = events.where(normalized_event_type(F.col("event_type")) == "impression")
+    sets = seen.groupBy("account_id", "viewer_id").agg(F.array_sort(F.collect_set("campaign_id")).alias("campaigns")) \
+        .groupBy("account_id", "campaigns").count()
+    firsts = sets.select("account_id", "count", "campaigns", F.posexplode("campaigns").alias("at", "campaign_a"))
+    pairs = firsts.select("account_id", "count", "campaign_a", F.explode(
+        F.slice("campaigns", F.col("at") + 1, F.size("campaigns"))).alias("campaign_b"))
+    shared = pairs.groupBy("account_id", "campaign_a", "campaign_b").agg(F.sum("count").alias("shared_viewers"))
+    # a campaign paired with itself gives its audience
+    audiences = shared.where("campaign_a = campaign_b")
+    a = audiences.select("account_id", "campaign_a", F.col("shared_viewers").alias("viewers_a"))
+    b = audiences.select("account_id", "campaign_b", F.col("shared_viewers").alias("viewers_b"))
+    return shared.where("campaign_a <> campaign_b").join(a, ["account_id", "campaign_a"]) \
+        .join(b, ["account_id", "campaign_b"]).select(
+            "account_id", "campaign_a", "campaign_b", "viewers_a", "viewers_b", "shared_viewers",
+            (F.col("shared_viewers") / F.least("viewers_a", "viewers_b")).alias("overlap"))

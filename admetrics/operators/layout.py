@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from admetrics.sources.sinks import write_table
@@ -22,13 +24,13 @@ def store_table(spark: SparkSession, df: DataFrame, name: str, path: str,
 
 
 def rewrite_table(spark: SparkSession, name: str, new_path: str, derive: dict[str, Column] | None = None,
-                  partition_by: list[str] | None = None, sort_by: list[str] | None = None,
-                  fail_check: bool = False) -> None:
+                  partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
     """Copy table `name` to `new_path` in a new layout and swap the catalog entry when counts agree.
 
     Derived columns in `derive` are recomputed from the original columns (so a
     second rewrite gives the same rows). The copy is a new location; the old
-    files are never touched, so a failed check leaves the table as it was.
+    files are never touched, and the original keeps a catalog entry until the
+    copy has its name, so a failure at any step leaves the table as it was.
     """
     original = spark.table(name)
     derive = derive or {}
@@ -37,12 +39,17 @@ def rewrite_table(spark: SparkSession, name: str, new_path: str, derive: dict[st
     write_table(copy, new_path, partition_by=partition_by, sort_by=sort_by)
     before = original.count()
     after = spark.read.parquet(new_path).count()
-    if fail_check or before != after:
+    if before != after:
         raise LayoutCheckError(f"{name}: {before} rows before, {after} in the copy; table left unchanged")
-    staged = f"{name}__rewrite"
-    spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    stamp = uuid.uuid4().hex[:8]
+    staged, previous = f"{name}_new_{stamp}", f"{name}_old_{stamp}"
     spark.catalog.createTable(staged, path=new_path, source="parquet")
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {staged}")
-    spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+    try:
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {previous} RENAME TO {name}")
+        raise
+    spark.sql(f"DROP TABLE {previous}")

@@ -7,12 +7,14 @@ array higher-order functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admetrics.functions.scalars import actions_map, first_value, last_action_value
-from admetrics.schemas import ACTION_LISTS, EXTRACT_COLUMNS, PIVOTED_ACTIONS
+from admetrics.schemas import ACTION_ELEMENT, ACTION_LISTS, EXTRACT_COLUMNS, PIVOTED_ACTIONS
 
 
 def _field(df: DataFrame, name: str, as_text: bool = True) -> Column:
@@ -27,19 +29,17 @@ def _field(df: DataFrame, name: str, as_text: bool = True) -> Column:
     return F.lit(None).cast("string")
 
 
+def _list_field(df: DataFrame, name: str) -> Column:
+    """Action list `name` if the input has it, else a typed NULL."""
+    return F.col(name) if name in df.columns else F.lit(None).cast(T.ArrayType(ACTION_ELEMENT))
+
+
 def extract_exprs(df: DataFrame, legacy: bool = False) -> list[tuple[str, Column]]:
     """(name, expression) of the 39 extract columns over a record-shaped DataFrame.
 
     `legacy=True` reproduces the first shipped layout: column 25 copies `clicks`
     and column 33 reads a list that never exists, so it is always NULL.
     """
-
-    def list_col(name: str) -> Column:
-        if name in df.columns:
-            return F.col(name)
-        return F.lit(None).cast(T.ArrayType(T.StructType([
-            T.StructField("action_type", T.StringType()), T.StructField("value", T.StringType())])))
-
     exprs: list[tuple[str, Column]] = []
     for name in EXTRACT_COLUMNS:
         if name.endswith("_0_value"):
@@ -47,9 +47,9 @@ def extract_exprs(df: DataFrame, legacy: bool = False) -> list[tuple[str, Column
             if legacy and source == "video_10_sec_watched_actions":
                 exprs.append(("video_p10_watched_actions_0_value", F.lit(None).cast("string")))
                 continue
-            exprs.append((name, first_value(list_col(source))))
+            exprs.append((name, first_value(_list_field(df, source))))
         elif name in PIVOTED_ACTIONS:
-            exprs.append((name, last_action_value(list_col("actions"), name)))
+            exprs.append((name, last_action_value(_list_field(df, "actions"), name)))
         elif name == "unique_clicks" and legacy:
             exprs.append(("clicks", _field(df, "clicks")))
         else:
@@ -72,6 +72,29 @@ def flatten_records(df: DataFrame, legacy: bool = False, keep: list[str] | None
     return df.select(*front, *extract_columns(df, legacy=legacy))
 
 
+FieldRule = Callable[[DataFrame], Column]
+
+
+def text_field(name: str) -> FieldRule:
+    """The record's own field, NULL where the input lacks it."""
+    return lambda df: _field(df, name)
+
+
+def first_list_value(name: str) -> FieldRule:
+    """The value of the first element of the action list `name`."""
+    return lambda df: first_value(_list_field(df, name))
+
+
+def last_typed_value(action_type: str, name: str = "actions") -> FieldRule:
+    """The value of the last element of the list `name` that has this action type."""
+    return lambda df: last_action_value(_list_field(df, name), action_type)
+
+
+def extract_fields(df: DataFrame, registry: dict[str, FieldRule]) -> DataFrame:
+    """One row per record with exactly the registered columns, in the registry's order."""
+    return df.select(*[rule(df).alias(name) for name, rule in registry.items()])
+
+
 def pivot_actions(df: DataFrame, types: list[str], keep: list[str] | None = None,
                   lists: dict[str, str] | None = None) -> DataFrame:
     """One column per (list, action type): the value of the last element of that type.
@@ -110,46 +133,50 @@ def conform_columns(df: DataFrame, columns: list[str], dtype: str = "string") ->
     )
 
 
-def nested_list_lengths(df: DataFrame) -> DataFrame:
-    """One row: the longest length of every array column (drives `flatten_nested`)."""
-    arrays = [f.name for f in df.schema.fields if isinstance(f.dataType, T.ArrayType)]
-    if not arrays:
-        return df.sparkSession.range(1).select(F.lit(0).alias("_none"))
-    return df.agg(*[F.coalesce(F.max(F.size(F.col(a))), F.lit(0)).alias(a) for a in arrays])
+def nested_list_lengths(df: DataFrame) -> dict[str, int]:
+    """The longest length of every list, inner lists included, by its path (`a.b` a field, `a[]` an element)."""
+    longest: dict[str, Column] = {}
 
+    def measure(values: Column, dtype: T.DataType, path: str) -> None:
+        # `values` holds everything that one row has at this path
+        if isinstance(dtype, T.StructType):
+            for f in dtype.fields:
+                measure(F.transform(values, lambda v, name=f.name: v[name]), f.dataType, f"{path}.{f.name}")
+        elif isinstance(dtype, T.ArrayType):
+            lists = F.filter(values, lambda v: v.isNotNull())
+            longest[path] = F.max(F.array_max(F.transform(lists, F.size)))
+            measure(F.flatten(lists), dtype.elementType, f"{path}[]")
 
-def flatten_nested(df: DataFrame, max_items: int | dict[str, int] | None = None, sep: str = "_") -> DataFrame:
+    for f in df.schema.fields:
+        measure(F.array(F.col(f"`{f.name}`")), f.dataType, f.name)
+    if not longest:
+        return {}
+    row = df.agg(*[length.alias(f"_{i}") for i, length in enumerate(longest.values())]).first()
+    return {path: length or 0 for path, length in zip(longest, row)}
+
+
+def flatten_nested(df: DataFrame, max_items: int | None = None, sep: str = "_") -> DataFrame:
     """Flatten structs and lists into columns named `parent{sep}index{sep}child`.
 
-    A list contributes one column group per element index up to its maximum
-    length. `max_items=None` measures the longest list of each column over the
+    A list, at any depth, contributes one column group per element index up to
+    `max_items`. By default the longest list at each place is measured over the
     whole input with one aggregate, so no element is ever cut off.
     """
-    if max_items is None:
-        lengths_row = nested_list_lengths(df).first()
-        limits = lengths_row.asDict() if lengths_row is not None else {}
-    elif isinstance(max_items, int):
-        limits = {f.name: max_items for f in df.schema.fields}
-    else:
-        limits = dict(max_items)
-
+    lengths = nested_list_lengths(df) if max_items is None else {}
     out: list[Column] = []
 
-    def walk(col: Column, dtype: T.DataType, name: str, top: str) -> None:
+    def walk(col: Column, dtype: T.DataType, name: str, path: str) -> None:
         if isinstance(dtype, T.StructType):
             for f in dtype.fields:
-                walk(col[f.name], f.dataType, f"{name}{sep}{f.name}", top)
+                walk(col[f.name], f.dataType, f"{name}{sep}{f.name}", f"{path}.{f.name}")
         elif isinstance(dtype, T.ArrayType):
-            for i in range(int(limits.get(top, 0) or 0)):
-                walk(F.get(col, i), dtype.elementType, f"{name}{sep}{i}", top)
+            for i in range(lengths[path] if max_items is None else max_items):
+                walk(F.get(col, i), dtype.elementType, f"{name}{sep}{i}", f"{path}[]")
         else:
             out.append(col.alias(name))
 
     for f in df.schema.fields:
-        if isinstance(f.dataType, (T.StructType, T.ArrayType)):
-            walk(F.col(f"`{f.name}`"), f.dataType, f.name, f.name)
-        else:
-            out.append(F.col(f"`{f.name}`"))
+        walk(F.col(f"`{f.name}`"), f.dataType, f.name, f.name)
     return df.select(*out)
 
 

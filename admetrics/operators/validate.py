@@ -70,9 +70,3 @@ def split_load_errors(records: DataFrame, location: list[str] | None = None) ->
     """One row per failing field: location columns, fact column, raw value, code and reason."""
     location = location or ["file_name", "record_pos"]
     return records.select(*location, F.inline(error_array(records)))
-
-
-def split_records(records: DataFrame, location: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(records without errors, error rows); the error rows are `split_load_errors`."""
-    good = records.filter(is_valid_record(records))
-    return good, split_load_errors(records, location)

@@ -86,7 +86,10 @@ def forecast_alerts(daily: DataFrame, history: int = 28, min_history: int = 7,
     """
     x = F.datediff(F.col("start_date"), F.lit("2000-01-01").cast("date")).cast("double")
     y = F.col("daily_row_count").cast("double")
-    base = daily.withColumn("_x", x).withColumn("_y", y)
+    # centred on whole numbers near their means, so that squares of large counts keep their precision
+    activity = Window.partitionBy("activity_name")
+    base = daily.withColumns({"_x0": F.round(F.avg(x).over(activity)), "_y0": F.round(F.avg(y).over(activity))}) \
+        .withColumns({"_x": x - F.col("_x0"), "_y": y - F.coalesce("_y0", F.lit(0.0))})
     w = Window.partitionBy("activity_name").orderBy("start_date").rowsBetween(-history, -1)
     has_y = F.col("_y").isNotNull()
     xs = F.when(has_y, F.col("_x"))
@@ -119,7 +122,7 @@ def forecast_alerts(daily: DataFrame, history: int = 28, min_history: int = 7,
         "start_date",
         "daily_row_count",
         n.cast("bigint").alias("history_days"),
-        F.when(n > 0, F.round(F.col("_f"), 1)).alias("forecast_row_count"),
+        F.when(n > 0, F.round(F.col("_f") + F.col("_y0"), 1)).alias("forecast_row_count"),
         F.when(n > 0, F.round(F.col("_sd"), 1)).alias("residual_sd"),
         F.round(z, 3).alias("z_score"),
         flag.alias("forecast_alert"),

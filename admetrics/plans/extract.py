@@ -10,7 +10,8 @@ from admetrics.operators import records as rec
 from admetrics.operators import reshape
 from admetrics.operators.validate import split_load_errors as _split_errors
 from admetrics.schemas import EXTRACT_COLUMNS
-from admetrics.sources.pages import page_records, parse_pages
+from admetrics.session import run_folder
+from admetrics.sources.pages import field_inventory, page_records, parse_pages, quarantined_pages
 from admetrics.sources.tables import Tables
 
 # Action types given their own columns by `pivot_actions`.
@@ -71,6 +72,33 @@ def select_report(spark: SparkSession, data_dir: str, since: str = REPORT_SINCE,
     return recs.filter(in_range).join(active, "account_id", "left_semi").select(*(fields or REPORT_FIELDS))
 
 
+# An extract for campaign managers: fewer columns than the fixed one, and landing-page views besides.
+CAMPAIGN_FIELDS = {
+    **{name: reshape.text_field(name) for name in [
+        "date_start", "date_stop", "ad_id", "ad_name", "adset_id", "adset_name", "account_id", "account_name",
+        "campaign_id", "campaign_name", "age", "gender"]},
+    "video_avg_time_watched_actions": reshape.first_list_value("video_avg_time_watched_actions"),
+    "impressions": reshape.text_field("impressions"),
+    "spend": reshape.text_field("spend"),
+    "page_engagement": reshape.last_typed_value("page_engagement"),
+    "inline_link_clicks": reshape.text_field("inline_link_clicks"),
+    "total_actions": reshape.text_field("total_actions"),
+    "landing_page_view": reshape.last_typed_value("landing_page_view"),
+}
+
+
+def extract_columns(spark: SparkSession, data_dir: str,
+                    registry: dict[str, reshape.FieldRule] | None = None) -> DataFrame:
+    """Every landed record as the columns of a registry of named rules."""
+    return reshape.extract_fields(Tables(spark, data_dir).insight_records, registry or CAMPAIGN_FIELDS)
+
+
+def report_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type that landed pages hold, how often and since when."""
+    parsed = parsed_pages(spark, data_dir)
+    return field_inventory(parsed.where(F.col("_reason").isNull()))
+
+
 def preview_extract(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First `n` extract rows in a fixed order (a top-n, never a full sort)."""
     extract = reshape.flatten_records(Tables(spark, data_dir).insight_records)
@@ -114,9 +142,15 @@ def parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_pages(Tables(spark, data_dir).report_pages.dropDuplicates(["page_file"]))
 
 
-def read_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per record of every distinct landed page that parses, with its cursor."""
-    rows = page_records(parsed_pages(spark, data_dir), keep=["page_file", "report_run_id", "page_no"])
+def read_report_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """One row per record of every distinct landed page that parses, with its cursor.
+
+    Pages that do not parse are stored with the reason under `out`, in `quarantine`.
+    """
+    parsed = parsed_pages(spark, data_dir)
+    folder = out or run_folder(spark, "read_report_pages")
+    quarantined_pages(parsed).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    rows = page_records(parsed, keep=["page_file", "report_run_id", "page_no"])
     fields = ["account_id", "ad_id", "date_start", "date_stop", "age", "gender", "impressions", "spend"]
     return rows.select(
         "page_file", "report_run_id", "page_no", "record_index", "after_cursor",

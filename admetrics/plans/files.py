@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admetrics.operators import files
 from admetrics.schemas import PROJECT_TABLES
-from admetrics.sources.tables import Tables, read_table
+from admetrics.sources.tables import Tables, read_table, table_path
 
 AS_OF = "2024-07-01 00:00:00"
 SOURCE_PREFIX = "exports/prod/"
@@ -55,4 +55,15 @@ def relationship_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_stats(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Row count, stored size and compression of every project table."""
-    return files.table_stats({name: read_table(spark, data_dir, name) for name in PROJECT_TABLES}, as_of)
+    return files.table_stats(spark, {name: table_path(data_dir, name) for name in PROJECT_TABLES}, as_of)
+
+
+def load_tracker_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded files of other feeds, newest first, under readable column names."""
+    return files.load_tracker_report(Tables(spark, data_dir).load_tracker_log)
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Days without a delivery per feed, from the transfer log and the load log together."""
+    t = Tables(spark, data_dir)
+    return files.feed_delivery_gaps(t.etl_file_transfers, t.load_tracker_log, as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admetrics.functions.scalars import ts
@@ -18,7 +18,7 @@ from admetrics.operators import fact as fact_ops
 from admetrics.operators import metadata, records, reshape, runs
 from admetrics.operators.layout import rewrite_table, store_table
 from admetrics.operators.validate import is_valid_record, split_load_errors
-from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY, LANDING_ORDER, RECORD_KEY
+from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, LANDING_ORDER, RECORD_KEY
 from admetrics.session import run_folder
 from admetrics.sources import sinks
 from admetrics.sources.tables import Tables
@@ -26,6 +26,7 @@ from admetrics.sources.tables import Tables
 LOAD_TIME = "2024-07-01 00:00:00"
 INSIGHTS_PROCESS = "etl_extract_ads_insights"
 PARTITION_COL = "report_date"
+NO_DATE = "1900-01-01"  # partition of rows without a start date, so that merges can match it like any other
 # Stored alongside the fact so later landings can be recognised by any writer.
 ORDER_COLS = ["_landed_at", "_record_pos"]
 STORED_ORDER = ["_landed_at", "cidw_extractfilename", "_record_pos", "cidw_etlload_id"]  # a reload replaces its row
@@ -45,12 +46,17 @@ def stored_fact_rows(records_df: DataFrame, load_id=1, load_time=LOAD_TIME) -> D
     current = fact_ops.current_valid_records(records_df).select(
         "*", F.col("landed_at").alias("_landed_at"), F.col("record_pos").alias("_record_pos"))
     typed = fact_ops.to_fact(current, load_id=load_id, load_time=load_time, keep=ORDER_COLS)
-    return typed.withColumn(PARTITION_COL, F.to_date("report_start_dt"))
+    return typed.withColumn(PARTITION_COL, partition_date())
+
+
+def partition_date() -> Column:
+    """The partition of a fact row: its report's first day."""
+    return F.coalesce(F.to_date("report_start_dt"), F.lit(NO_DATE).cast("date"))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table at `path` with its 46 columns."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    """The fact table at `path` with its 46 columns; a load without valid records left it empty."""
+    return spark.read.schema(FACT_SCHEMA).parquet(path)
 
 
 def load_insights_fact(spark: SparkSession, data_dir: str, out: str | None = None, load_id: int = 1,
@@ -108,13 +114,9 @@ def incremental_insights_load(spark: SparkSession, data_dir: str, out: str | Non
     return read_fact(spark, fact_path)
 
 
-def _done_steps(spark: SparkSession, steps: str) -> int:
-    """Highest committed step: the saved mark is the set of step folders moved into `steps`."""
-    if not sinks.path_exists(spark, steps):
-        return 0
-    fs, folder = sinks._jvm_path(spark, steps)
-    names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    return max([int(n.split("=", 1)[1]) for n in names if n.startswith("step=")] or [0])
+def committed_days(spark: SparkSession, steps: str) -> list[dt.date]:
+    """Landing days whose upserts are committed, oldest first; the last one is the saved mark."""
+    return [dt.date.fromisoformat(n.removeprefix("day=")) for n in sinks.list_names(spark, steps) if n.startswith("day=")]
 
 
 def daily_step_rows(recs: DataFrame, days: DataFrame) -> DataFrame:
@@ -130,7 +132,7 @@ def daily_step_rows(recs: DataFrame, days: DataFrame) -> DataFrame:
         F.timestamp_add("DAY", F.lit(1), F.col("_day").cast("timestamp_ntz")).alias("_load_time"))
     typed = fact_ops.to_fact(winners, load_id=F.col("step"), load_time=F.col("_load_time"),
                              keep=ORDER_COLS + ["step", "_load_time"])
-    return typed.drop("_load_time").withColumn(PARTITION_COL, F.to_date("report_start_dt"))
+    return typed.drop("_load_time").withColumns({PARTITION_COL: partition_date(), "day": F.to_date("_landed_at")})
 
 
 def backfill_insights_daily(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -138,42 +140,41 @@ def backfill_insights_daily(spark: SparkSession, data_dir: str, out: str | None
     """Rebuild the fact by replaying landing days oldest first, one upsert per day.
 
     Day k's upsert rows (its valid records, latest per natural key, load id k,
-    load time the midnight ending day k) are computed for all days in one
-    distributed pass into a staging table partitioned by step. The days are
-    then committed in date order by moving step k's folder into the step log;
-    the committed folders are the saved mark, so a later run with the same
-    `out` resumes after the highest committed step. The fact is the merge of
-    all committed steps (later landing wins), compacted into a table
-    partitioned by report date. `stop_after` ends the run after that many days.
+    load time the midnight ending day k) are computed for all days after the
+    mark in one distributed pass into a staging table partitioned by day. The
+    days are then committed in date order by moving each one's folder into the
+    step log, whose newest day is the saved mark: a later run with the same
+    `out` continues with the days after it, days that landed since included.
+    The fact is the merge of all committed steps (later landing wins), compacted
+    into a table partitioned by report date. `stop_after` ends the run after
+    that many days.
     """
     folder = _folder(spark, out, "backfill_insights_daily")
     recs = Tables(spark, data_dir).insight_records
     steps, fact_path = f"{folder}/steps", f"{folder}/fact"
+    done = committed_days(spark, steps)
     days = recs.select(F.to_date("landed_at").alias("_day")).distinct()
+    if done:
+        days = days.where(F.col("_day") > F.lit(done[-1]))
     # one row per landing day: bounded by the span of days, numbered in date order
-    days = days.select("_day", F.row_number().over(Window.orderBy("_day")).cast("int").alias("step"))
-    total = days.agg(F.max("step")).first()[0] or 0
-    done = _done_steps(spark, steps)
-    staged = f"{folder}/staged/{uuid.uuid4().hex}"  # of this run: days may have landed since the last one
-    if done < total:
-        daily_step_rows(recs, days.filter(F.col("step") > done)).write.option("compression", "zstd") \
-            .partitionBy("step").parquet(staged)
-    fs, _ = sinks._jvm_path(spark, folder)
-    jvm = spark.sparkContext._jvm
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(steps))
-    ran = 0
-    for step in range(done + 1, total + 1):
-        if stop_after is not None and ran >= stop_after:
-            break
-        src = jvm.org.apache.hadoop.fs.Path(f"{staged}/step={step}")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{steps}/step={step}")
-        if fs.exists(src):
-            fs.rename(src, dst)
-        else:
-            fs.mkdirs(dst)
-        ran += 1
+    number = F.row_number().over(Window.orderBy("_day")) + len(done)
+    days = days.select("_day", number.cast("int").alias("step"))
+    pending = [row["_day"] for row in days.orderBy("_day").collect()]
+    fs, steps_path = sinks._jvm_path(spark, steps)
+    fs.mkdirs(steps_path)
+    if pending:
+        staged = f"{folder}/staged/{uuid.uuid4().hex}"
+        sinks.write_table(daily_step_rows(recs, days).drop("step"), staged, partition_by=["day"])
+        for day in pending[:stop_after]:
+            _, source = sinks._jvm_path(spark, f"{staged}/day={day}")
+            _, target = sinks._jvm_path(spark, f"{steps}/day={day}")
+            if fs.exists(source):
+                fs.rename(source, target)
+            else:  # a day without valid records
+                fs.mkdirs(target)
+        sinks.remove_own_folder(spark, staged)
     merged = _merged_steps(spark, steps, recs)
-    if stop_after is not None and _done_steps(spark, steps) < total:
+    if stop_after is not None and stop_after < len(pending):
         return merged.select(*FACT_COLUMNS)
     sinks.write_table(merged, fact_path, partition_by=[PARTITION_COL], sort_by=["account_id", "ad_id"])
     return read_fact(spark, fact_path)
@@ -182,7 +183,7 @@ def backfill_insights_daily(spark: SparkSession, data_dir: str, out: str | None
 def _merged_steps(spark: SparkSession, steps: str, recs: DataFrame) -> DataFrame:
     """Latest row per natural key over every committed step."""
     schema = stored_fact_rows(recs.limit(0)).schema
-    return fact_ops.latest_per_key(spark.read.schema(schema).parquet(steps), FACT_KEY, STORED_ORDER)
+    return fact_ops.latest_per_key(spark.read.schema(schema).parquet(steps).select(schema.names), FACT_KEY, STORED_ORDER)
 
 
 def extract_insights_csv(spark: SparkSession, data_dir: str, out: str | None = None, prefix: str = "test",
@@ -249,8 +250,8 @@ def promote_process_metadata(spark: SparkSession, data_dir: str, out: str | None
     """Promote process definitions and parameters; fail without changes on a repeated source name.
 
     Each pass reads the current registry and parameter tables, computes both new
-    states, writes them as a new version and only then moves the current
-    pointer, so a failure leaves the previous version current.
+    states and writes them as a new version beside the previous one, which a
+    failure leaves as it was.
     """
     folder = _folder(spark, out, "promote_process_metadata")
     t = Tables(spark, data_dir)

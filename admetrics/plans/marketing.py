@@ -85,3 +85,8 @@ def insights_events_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint checks over the loaded fact rows."""
     return files.check_quality(build_fact(Tables(spark, data_dir).insight_records))
+
+
+def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each pair of an account's campaigns both reached."""
+    return insights.campaign_audience_overlap(Tables(spark, data_dir).ad_events)

@@ -198,6 +198,9 @@ AUDIT_COLUMNS = [
 BUSINESS_COLUMNS = [fact for _, fact, _ in EXTRACT_TO_FACT] + ["data_breakdown", "source_system"]
 
 FACT_COLUMNS = BUSINESS_COLUMNS + [name for name, _ in AUDIT_COLUMNS]
+FACT_SCHEMA = ", ".join(
+    [f"{fact} {dtype}" for _, fact, dtype in EXTRACT_TO_FACT] + ["data_breakdown string", "source_system string"]
+    + [f"{name} {dtype}" for name, dtype in AUDIT_COLUMNS])
 
 # Natural key of a landed record (text form) and of the fact (typed form).
 RECORD_KEY = ["account_id", "ad_id", "date_start", "date_stop", "age", "gender"]

@@ -1,4 +1,4 @@
-"""Sources and sinks: landed tables, report pages, extract files, the report service, JDBC."""
+"""Sources and sinks: landed tables, report pages, recorded reports and extract files."""
 
 from admetrics.sources.tables import Tables, read_table, table_path
 

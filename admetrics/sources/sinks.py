@@ -2,9 +2,9 @@
 
 Plain Parquet has no MERGE or DELETE, so an upsert computes the new state of
 the touched partitions, materialises it in a staging folder, then replaces
-exactly those partitions (dynamic partition overwrite). Re-running a step
-after a failure converges to the same state: the merge keeps the latest
-version of every key, which is idempotent.
+exactly those partitions (dynamic partition overwrite). A merge that was
+staged in full but not published when its run stopped is published by the
+next upsert, before it reads the table.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from admetrics.operators.fact import latest_per_key
 
@@ -38,10 +39,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 sort_by: list[str] | None = None, mode: str = "overwrite", codec: str = "zstd") -> None:
-    """Write a compressed Parquet table, optionally partitioned and sorted within files."""
+    """Write a compressed Parquet table, optionally partitioned and sorted within files.
+
+    Rows are rebalanced by the partition columns: adaptive execution lets several tasks write a
+    large partition value and one task write many small ones.
+    """
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        out = out.hint("rebalance", *partition_by)
     if sort_by or partition_by:
         out = out.sortWithinPartitions(*(partition_by or []), *(sort_by or []))
     writer = out.write.mode(mode).option("compression", codec)
@@ -56,22 +61,45 @@ def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key:
 
     Only partitions that `updates` touches are read (a semi-join on the
     partition column, which dynamic partition pruning turns into a file
-    filter) and rewritten; every other partition is left as it is.
+    filter) and rewritten; every other partition is left as it is. The
+    partition column must not be NULL.
     """
     schema = updates.schema
+    for name in unpublished_merges(spark, staging_root):
+        _publish(spark, f"{staging_root}/{name}", target, schema, partition_col)
     if path_exists(spark, target):
         existing = spark.read.schema(schema).parquet(target)
         touched = updates.select(partition_col).distinct()
-        current = existing.join(touched, existing[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        current = existing.join(touched, partition_col, "left_semi").select(updates.columns)
         merged = latest_per_key(current.unionByName(updates), key, order)
     else:
         merged = latest_per_key(updates, key, order)
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").option("compression", "zstd").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
+    write_table(merged, staging, partition_by=[partition_col])
+    _publish(spark, staging, target, schema, partition_col)
+    remove_own_folder(spark, staging)
+
+
+def _publish(spark: SparkSession, staging: str, target: str, schema: T.StructType, partition_col: str) -> None:
+    """Replace the partitions of `target` that the merge in `staging` holds, then mark it as published."""
+    staged = spark.read.schema(schema).parquet(staging).hint("rebalance", partition_col)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(partition_col).parquet(target))
-    remove_own_folder(spark, staging)
+    fs, marker = _jvm_path(spark, f"{staging}.published")
+    fs.create(marker, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in `folder`, sorted; none if it does not exist."""
+    fs, hpath = _jvm_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def unpublished_merges(spark: SparkSession, staging_root: str) -> list[str]:
+    """Merges staged in full whose partitions may not all have reached their table."""
+    names = set(list_names(spark, staging_root))
+    return [n for n in sorted(names) if not n.endswith(".published") and f"{n}.published" not in names
+            and path_exists(spark, f"{staging_root}/{n}/_SUCCESS")]
 
 
 # CSV options that keep values exactly: no trimming, quotes doubled, empty fields for NULL.
@@ -143,8 +171,15 @@ def concat_csv(spark: SparkSession, parts_folder: str, target_file: str, columns
 
 
 def file_manifest(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """One row per CSV file under `folder`: base name, data lines and stored bytes."""
-    rows = read_csv(spark, folder, columns).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("size_bytes"))
-    return rows.groupBy("file_name", "size_bytes").agg(F.count(F.lit(1)).alias("row_count")).select(
-        "file_name", "row_count", "size_bytes")
+    """One row per CSV file under `folder`, files without data lines included: base name, data lines, stored bytes."""
+    files = list_files(spark, folder, "*.csv").select(
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.col("length").alias("size_bytes"))
+    lines = read_csv(spark, folder, columns).groupBy(F.col("_metadata.file_name").alias("file_name")).count()
+    return files.join(lines, "file_name", "left").select(
+        "file_name", F.coalesce("count", F.lit(0).cast("bigint")).alias("row_count"), "size_bytes")
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """(path, length) of every data file under `path`; no file is opened."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true") \
+        .load(path).select("path", "length")

@@ -8,6 +8,7 @@ is exactly-once together with the checkpointed source offsets.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from admetrics.sources.sinks import path_exists
@@ -47,6 +48,24 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(folder)
 
 
+def first_arrivals(batch: DataFrame, batch_id: int, log: str, key: str, arrived: str) -> DataFrame:
+    """One row per `key` that no earlier batch brought, whatever the order in which files are read.
+
+    Repeated rows are copies, so they share their `arrived` time: keys are logged by arrival day, and a
+    batch is checked only against the days it holds. The log lies beside the output, not in the state
+    store, and a replayed batch rewrites its own part of it.
+    """
+    spark = batch.sparkSession
+    arrivals = batch.withColumn("_day", F.to_date(arrived)).dropDuplicates([key])
+    schema = T.StructType([batch.schema[key], T.StructField("_day", T.DateType())])
+    seen = read_batches(spark, log, schema).where(F.col("batch_id") < batch_id)
+    first, last = arrivals.agg(F.min("_day"), F.max("_day")).first()
+    seen = seen.where(F.col("_day").between(F.lit(first), F.lit(last))).select(key)
+    fresh = arrivals.join(seen, key, "left_anti")
+    write_batch(fresh.select(key, "_day"), log, batch_id)
+    return fresh.drop("_day")
+
+
 def run_available(query_builder, checkpoint: str):
     """Run a stream over everything available now, then stop (a restartable batch of micro-batches)."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

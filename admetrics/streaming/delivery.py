@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from admetrics.functions.scalars import normalized_event_type
 from admetrics.session import run_folder
-from admetrics.streaming.common import read_batches, run_available, stream_table, write_batch
+from admetrics.streaming.common import first_arrivals, read_batches, run_available, stream_table, write_batch
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("ad_id", T.StringType()),
@@ -48,23 +48,19 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_ad_hourly_delivery(spark: SparkSession, data_dir: str, out: str | None = None,
-                              max_files_per_trigger: int | None = None, dedupe_delay: str = "1 day",
-                              allowed_hours: int = 24) -> DataFrame:
+                              max_files_per_trigger: int | None = None, allowed_hours: int = 24) -> DataFrame:
     """Impressions, link clicks and spend per ad and hour from the event stream; restartable.
 
-    Repeated deliveries are whole-row copies (same event_id and arrival time), so
-    deduplication keys on both with a watermark on arrival time: its state is
-    bounded by `dedupe_delay` of arrivals. Each batch writes partial counts;
-    the result sums them, so batch boundaries do not change it.
+    Each batch writes partial counts of the events that no earlier batch brought;
+    the result sums them, so neither batch boundaries nor the order of files
+    change it. How late an event may be depends on its own times alone.
     """
     folder = (out or run_folder(spark, "stream_ad_hourly_delivery")).rstrip("/")
-    source = (stream_table(spark, data_dir, "ad_events", max_files_per_trigger)
-              .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrival", dedupe_delay)
-              .dropDuplicates(["event_id", "_arrival"]))
+    source = stream_table(spark, data_dir, "ad_events", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(hourly_partials(batch, allowed_hours), f"{folder}/partials", batch_id)
+        fresh = first_arrivals(batch, batch_id, f"{folder}/seen", "event_id", "received_at")
+        write_batch(hourly_partials(fresh, allowed_hours), f"{folder}/partials", batch_id)
 
     run_available(source.writeStream.foreachBatch(per_batch), f"{folder}/_checkpoint")
     return merge_partials(read_batches(spark, f"{folder}/partials", PARTIAL_SCHEMA))

@@ -9,7 +9,7 @@ from admetrics.operators.reshape import flatten_records
 from admetrics.schemas import EXTRACT_COLUMNS
 from admetrics.session import run_folder
 from admetrics.sources.pages import page_records, parse_pages, quarantined_pages
-from admetrics.streaming.common import read_batches, run_available, stream_table, write_batch
+from admetrics.streaming.common import first_arrivals, read_batches, run_available, stream_table, write_batch
 
 ROW_SCHEMA = T.StructType(
     [T.StructField("page_file", T.StringType()), T.StructField("record_index", T.IntegerType())]
@@ -30,18 +30,18 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str, out: str | None = No
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse every distinct landed page once and append its extract rows; restartable from `out`.
 
-    Copies of a page share its page_file; the streaming deduplication keeps
-    the page_files already seen in the checkpointed state store.
+    Copies of a page share its page_file and landing time; the names of pages
+    already read are logged by landing day.
     """
     folder = (out or run_folder(spark, "stream_ingest_pages")).rstrip("/")
-    source = stream_table(spark, data_dir, "report_pages", max_files_per_trigger).dropDuplicates(["page_file"])
+    source = stream_table(spark, data_dir, "report_pages", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows, bad = pages_to_rows(batch)
+        fresh = first_arrivals(batch, batch_id, f"{folder}/seen", "page_file", "landed_at").persist()
+        rows, bad = pages_to_rows(fresh)
         write_batch(rows, f"{folder}/rows", batch_id)
         write_batch(bad, f"{folder}/quarantine", batch_id)
-        batch.unpersist()
+        fresh.unpersist()
 
     run_available(source.writeStream.foreachBatch(per_batch), f"{folder}/_checkpoint")
     return read_batches(spark, f"{folder}/rows", ROW_SCHEMA).drop("batch_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from admetrics.operators.validate import split_load_errors
 from admetrics.plans.jobs import LOAD_TIME, PARTITION_COL, STORED_ORDER, read_fact, stored_fact_rows
-from admetrics.schemas import FACT_KEY
+from admetrics.schemas import FACT_KEY, FACT_SCHEMA
 from admetrics.session import run_folder
 from admetrics.sources.sinks import path_exists, upsert_partitions
 from admetrics.streaming.common import run_available, stream_table, write_batch
@@ -33,7 +33,6 @@ def stream_upsert_insights(spark: SparkSession, data_dir: str, out: str | None =
         batch.unpersist()
 
     run_available(source.writeStream.foreachBatch(per_batch), f"{folder}/_checkpoint")
-    if not path_exists(spark, fact_path):
-        empty = stored_fact_rows(spark.read.parquet(f"{data_dir.rstrip('/')}/insight_records.parquet").limit(0))
-        return empty.drop(PARTITION_COL, "_landed_at", "_record_pos")
+    if not path_exists(spark, fact_path):  # no input yet
+        return spark.createDataFrame([], FACT_SCHEMA)
     return read_fact(spark, fact_path)

@@ -133,6 +133,10 @@ def conform_columns(df: DataFrame, columns: list[str], dtype: str = "string") ->
     )
 
 
+def _child(name: str) -> Callable[[Column], Column]:
+    return lambda value: value[name]
+
+
 def nested_list_lengths(df: DataFrame) -> dict[str, int]:
     """The longest length of every list, inner lists included, by its path (`a.b` a field, `a[]` an element)."""
     longest: dict[str, Column] = {}
@@ -141,7 +145,7 @@ def nested_list_lengths(df: DataFrame) -> dict[str, int]:
         # `values` holds everything that one row has at this path
         if isinstance(dtype, T.StructType):
             for f in dtype.fields:
-                measure(F.transform(values, lambda v, name=f.name: v[name]), f.dataType, f"{path}.{f.name}")
+                measure(F.transform(values, _child(f.name)), f.dataType, f"{path}.{f.name}")
         elif isinstance(dtype, T.ArrayType):
             lists = F.filter(values, lambda v: v.isNotNull())
             longest[path] = F.max(F.array_max(F.transform(lists, F.size)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from admetrics.operators import metadata
+from admetrics.operators import layout, metadata
 from admetrics.operators.layout import LayoutCheckError, rewrite_table, store_table
 from admetrics.plans import extract, jobs, security
 from admetrics.plans import metadata as meta_plans
@@ -112,13 +112,14 @@ def test_promotion_is_repeatable_and_rejects_repeated_names(spark, sf001, tmp_pa
 
 
 
-def test_layout_rewrite_swaps_only_when_counts_agree(spark, sf001, tmp_path):
+def test_layout_rewrite_swaps_only_when_counts_agree(spark, sf001, tmp_path, monkeypatch):
     name = "default.layout_law_" + tmp_path.name.replace("-", "_").lower()
     store_table(spark, Tables(spark, sf001).etl_executions, name, str(tmp_path / "orig"))
     before = normalized(spark.table(name).collect())
-    with pytest.raises(LayoutCheckError):
-        rewrite_table(spark, name, str(tmp_path / "bad"), derive={"start_date": F.to_date("startdttm")},
-                      partition_by=["start_date"], fail_check=True)
+    with monkeypatch.context() as lossy:
+        lossy.setattr(layout, "write_table", lambda df, path, **_: df.limit(1).write.parquet(path))
+        with pytest.raises(LayoutCheckError):
+            rewrite_table(spark, name, str(tmp_path / "bad"))
     assert normalized(spark.table(name).collect()) == before
     rewrite_table(spark, name, str(tmp_path / "v1"), derive={"start_date": F.to_date("startdttm")},
                   partition_by=["start_date"], sort_by=["cidw_etlload_id"])

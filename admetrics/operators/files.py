@@ -157,21 +157,18 @@ def _violation(column: str, constraint: str) -> Column:
 def check_quality(fact: DataFrame) -> DataFrame:
     """Rows breaking each fact constraint, and a pass/fail status per constraint.
 
-    Row-level rules are one global aggregate; uniqueness is a count per natural key
-    (partially aggregated before its shuffle). NULL operands break only not_null.
+    Violations are counted per natural key and summed, so the fact is built and read
+    once. NULL operands break only not_null.
     """
     row_rules = [(c, k) for c, k in CONSTRAINTS if k != "unique"]
-    counts = fact.agg(*[
-        F.count_if(F.coalesce(_violation(c, k), F.lit(False))).alias(f"_{i}") for i, (c, k) in enumerate(row_rules)
-    ])
-    dupes = (
-        fact.groupBy(*FACT_KEY).count().filter(F.col("count") > 1)
-        .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("_dup"))
-    )
+    counts = {f"_{i}": F.count_if(_violation(c, k)) for i, (c, k) in enumerate(row_rules)}
+    per_key = fact.groupBy(*FACT_KEY).agg(
+        *[n.alias(name) for name, n in counts.items()], F.count(F.lit(1)).alias("_rows"))
+    totals = per_key.withColumn("_dup", F.when(F.col("_rows") > 1, F.col("_rows"))).agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*counts, "_dup"]])
     stack_args = ", ".join(
         [f"'{c}', '{k}', _{i}" for i, (c, k) in enumerate(row_rules)] + ["'natural_key', 'unique', _dup"])
-    both = counts.withColumn("_one", F.lit(1)).join(dupes.withColumn("_one", F.lit(1)), "_one")
-    rows = both.selectExpr(
+    rows = totals.selectExpr(
         f"stack({len(CONSTRAINTS)}, {stack_args}) as (column_name, constraint_name, cnt_rowsaffected)")
     return rows.select(
         "column_name", "constraint_name",

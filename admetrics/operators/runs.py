@@ -155,6 +155,22 @@ def run_report(executions: DataFrame, processes: DataFrame, marker: str = MARKER
     return marker_gate(report, processes, marker)
 
 
+def recent_executions(executions: DataFrame, processes: DataFrame, n: int, marker: str = MARKER,
+                      since: str = REPORTING_START) -> DataFrame:
+    """The part of the log that holds at least the `n` newest runs, whose run tags it leaves as they are.
+
+    A run's tag comes from markers that start at or after its executions, so tags never fall with the
+    start time: the last marker of an older run ends what can be skipped. Only the markers are read to
+    find it, and the log is then filtered by start time in its scan.
+    """
+    ids = [row[0] for row in processes.filter(F.col("processname") == marker).select("cidw_etlprocess_id").collect()]
+    markers = executions.filter((F.col("startdttm") >= ts(since)) & F.col("cidw_etlprocess_id").isin(ids))
+    tagged = tag_runs(markers.select("startdttm", "enddttm"), F.col("enddttm"))
+    oldest = newest_tags(tagged, n).agg(F.min("runendtag").alias("_oldest"))
+    skipped = with_one_row(tagged, oldest).filter("runendtag < _oldest").agg(F.max("startdttm")).first()[0]
+    return executions if skipped is None else executions.filter(F.col("startdttm") > ts(skipped.isoformat(sep=" ")))
+
+
 def newest_tags(report: DataFrame, n: int) -> DataFrame:
     """The `n` greatest distinct run tags (a top-n, so at most `n` rows)."""
     return report.select("runendtag").distinct().orderBy(F.col("runendtag").desc()).limit(n)

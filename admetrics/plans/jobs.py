@@ -236,33 +236,44 @@ def rewrite_table_layout(spark: SparkSession, data_dir: str, out: str | None = N
         "cidw_batch_id", "start_date")
 
 
+def current_registry(spark: SparkSession, folder: str, landed: Tables) -> tuple[DataFrame, DataFrame, int]:
+    """(processes, parameters, version) of the newest registry stored in `folder`; at first those that landed.
+
+    A version's processes are written last, so one without them was never finished and doesn't count.
+    """
+    versions = [int(name.removeprefix("v")) for name in sinks.list_names(spark, folder)
+                if name.startswith("v") and sinks.path_exists(spark, f"{folder}/{name}/etl_processes/_SUCCESS")]
+    if not versions:
+        return landed.etl_processes, landed.etl_params, 0
+    newest = f"{folder}/v{max(versions)}"
+    return spark.read.parquet(f"{newest}/etl_processes"), spark.read.parquet(f"{newest}/etl_params"), max(versions)
+
+
+def _store_registry(folder: str, version: int, processes: DataFrame, params: DataFrame) -> None:
+    params.write.mode("overwrite").parquet(f"{folder}/v{version}/etl_params")
+    processes.write.mode("overwrite").parquet(f"{folder}/v{version}/etl_processes")
+
+
 def refresh_process_watermarks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Advance last completion times from successful executions and store the new registry."""
+    """Advance last completion times from successful executions; the result is the current registry of `out`."""
     folder = _folder(spark, out, "refresh_process_watermarks")
     t = Tables(spark, data_dir)
-    runs.refresh_watermarks(t.etl_processes, t.etl_executions).write.mode("overwrite") \
-        .parquet(f"{folder}/etl_processes")
-    return spark.read.parquet(f"{folder}/etl_processes")
+    processes, params, version = current_registry(spark, folder, t)
+    _store_registry(folder, version + 1, runs.refresh_watermarks(processes, t.etl_executions), params)
+    return current_registry(spark, folder, t)[0]
 
 
-def promote_process_metadata(spark: SparkSession, data_dir: str, out: str | None = None,
-                             passes: int = 1) -> DataFrame:
+def promote_process_metadata(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Promote process definitions and parameters; fail without changes on a repeated source name.
 
-    Each pass reads the current registry and parameter tables, computes both new
-    states and writes them as a new version beside the previous one, which a
-    failure leaves as it was.
+    The current registry of `out` and its parameters are replaced together by a new version; until that
+    is complete, the previous one stays current.
     """
     folder = _folder(spark, out, "promote_process_metadata")
     t = Tables(spark, data_dir)
-    source_procs, source_params = t.process_updates, t.param_updates
-    metadata.assert_unique_names(source_procs)
-    procs, params = t.etl_processes, t.etl_params
-    for version in range(1, passes + 1):
-        new_procs = metadata.upsert(procs, source_procs, check=False)
-        new_params = metadata.replace_params(params, source_params, source_procs)
-        new_procs.write.mode("overwrite").parquet(f"{folder}/v{version}/etl_processes")
-        new_params.write.mode("overwrite").parquet(f"{folder}/v{version}/etl_params")
-        procs = spark.read.parquet(f"{folder}/v{version}/etl_processes")
-        params = spark.read.parquet(f"{folder}/v{version}/etl_params")
-    return procs
+    updates = t.process_updates
+    metadata.assert_unique_names(updates)
+    processes, params, version = current_registry(spark, folder, t)
+    _store_registry(folder, version + 1, metadata.upsert(processes, updates, check=False),
+                    metadata.replace_params(params, t.param_updates, updates))
+    return current_registry(spark, folder, t)[0]

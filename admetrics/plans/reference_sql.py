@@ -569,3 +569,222 @@ RELATIONSHIP_STATS_SQL = " UNION ALL ".join(
         ("etl_control_files", "filename", "etl_file_transfers", "filename"),
     ]
 )
+
+_PIVOT_TYPES = ["video_view", "page_engagement", "post_engagement", "link_click", "like", "comment", "post",
+                "post_reaction", "landing_page_view", "onsite_conversion.post_save"]
+PIVOT_ACTIONS_SQL = "SELECT file_name, record_pos, " + ", ".join(
+    f"list_filter({name}, lambda x: x.action_type = '{kind}')[-1].\"value\" AS {prefix}_{kind.replace('.', '_')}"
+    for prefix, name in [("a", "actions"), ("u", "unique_actions")] for kind in _PIVOT_TYPES) + " FROM insight_records"
+
+SELECT_REPORT_SQL = """
+SELECT file_name, record_pos, account_id, ad_id, date_start, date_stop, age, gender, impressions, spend
+FROM insight_records
+WHERE account_id IN (SELECT account_id FROM ad_accounts WHERE account_status = 'ACTIVE')
+  AND regexp_full_match(date_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND regexp_full_match(date_stop, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND TRY_CAST(date_start AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+  AND TRY_CAST(date_stop AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+"""
+
+RESTATED_INSIGHTS_SQL = """
+WITH versions AS (
+  SELECT account_id, ad_id, date_start, date_stop, age, gender,
+         list({'at': landed_at, 'impressions': impressions, 'spend': spend}
+              ORDER BY landed_at, file_name, record_pos) AS v
+  FROM insight_records GROUP BY ALL
+)
+SELECT * EXCLUDE v, v[1].at AS first_landed_at, v[-1].at AS last_landed_at,
+       v[1].impressions AS first_impressions, v[-1].impressions AS last_impressions,
+       v[1].spend AS first_spend, v[-1].spend AS last_spend,
+       CAST(floor(epoch(v[-1].at - v[1].at) / 86400) AS INT) AS lag_days
+FROM versions
+WHERE v[1].at <> v[-1].at
+  AND (v[1].impressions IS DISTINCT FROM v[-1].impressions OR v[1].spend IS DISTINCT FROM v[-1].spend)
+"""
+
+_EVENTS_CTE = """
+once AS (SELECT DISTINCT ON (event_id) *, lower(trim(event_type, ' ')) AS kind, CAST(event_ts AS DATE) AS event_day
+         FROM ad_events)
+"""
+
+INSIGHTS_ROLLUP_FROM_EVENTS_SQL = f"""
+WITH {_EVENTS_CTE},
+counted AS (
+  SELECT ad_id, event_day AS day, age, gender, min(account_id) AS account_id, min(campaign_id) AS campaign_id,
+         min(adset_id) AS adset_id, count(*) FILTER (kind = 'impression') AS impressions,
+         count(DISTINCT viewer_id) FILTER (kind = 'impression') AS reach,
+         coalesce(sum(cost_micros) FILTER (kind = 'impression'), 0) AS micros,
+         count(*) FILTER (kind = 'link_click') AS link_clicks,
+         count(DISTINCT viewer_id) FILTER (kind = 'link_click') AS unique_link_clicks,
+         count(*) FILTER (kind = 'video_view') AS video_views,
+         {", ".join(f"count(*) FILTER (kind = 'video_view' AND watch_ms::BIGINT * 100 >= video_ms::BIGINT * {p}) AS video_p{p}"
+                    for p in (25, 50, 75, 95, 100))}
+  FROM once GROUP BY ALL
+)
+SELECT * EXCLUDE micros,
+       CAST(CAST((micros + 5000) // 10000 AS DECIMAL(18,2)) * 0.01 AS DECIMAL(18,2)) AS spend,
+       CASE WHEN reach > 0 THEN
+         CAST(CAST((impressions * 20000000 + reach) // (2 * reach) AS DECIMAL(18,0)) * 0.0000001 AS DECIMAL(18,7)) END AS frequency
+FROM counted
+"""
+
+EVENT_ARRIVAL_LATENESS_SQL = f"""
+WITH {_EVENTS_CTE},
+delays AS (SELECT event_day, epoch_us(received_at) - epoch_us(event_ts) AS us FROM once)
+SELECT event_day AS event_date, count(*) AS events, count(*) FILTER (us > 3600000000) AS late_1h,
+       count(*) FILTER (us > 86400000000) AS late_1d, max(us) / 1000000.0::DOUBLE AS max_delay_seconds
+FROM delays GROUP BY ALL
+"""
+
+SPEND_HIERARCHY_ROLLUP_SQL = f"""
+WITH {_FACT_CTE},
+quarter AS (SELECT * FROM day_fact WHERE report_start_dt BETWEEN '2024-01-01' AND '2024-03-31')
+SELECT ['all', 'account', 'campaign', 'adset', 'ad'][5 - list_position([0, 1, 3, 7, 15],
+         GROUPING(account_id, campaign_id, adset_id, ad_id)) + 1] AS level,
+       account_id, campaign_id, adset_id, ad_id, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(spend) AS DECIMAL(28,2)) AS spend, count(DISTINCT ad_id) AS ads
+FROM quarter GROUP BY ROLLUP (account_id, campaign_id, adset_id, ad_id)
+"""
+
+ACTION_TYPE_TOTALS_SQL = """
+WITH newest AS (
+  SELECT account_id, actions, date_start, date_stop,
+         row_number() OVER (PARTITION BY account_id, ad_id, date_start, date_stop, age, gender
+                            ORDER BY landed_at DESC, file_name DESC, record_pos DESC) AS rn
+  FROM insight_records
+),
+numbered AS (SELECT row_number() OVER () AS id, account_id, actions FROM newest WHERE rn = 1 AND date_start = date_stop),
+elements AS (SELECT id, account_id, unnest(actions) AS a, generate_subscripts(actions, 1) AS pos FROM numbered),
+latest AS (SELECT id, account_id, a.action_type AS action_type, arg_max({'v': a."value"}, pos).v AS v FROM elements GROUP BY ALL)
+SELECT account_id, action_type, count(*) AS records,
+       CAST(coalesce(sum(TRY_CAST(v AS BIGINT)) FILTER (regexp_full_match(v, '[0-9]+')), 0) AS BIGINT) AS total,
+       count(*) FILTER (NOT coalesce(regexp_full_match(v, '[0-9]+'), false)) AS bad_values
+FROM latest GROUP BY ALL
+"""
+
+_CONSTRAINTS = [
+    ("ad_id", "not_null", "ad_id IS NULL"),
+    ("account_id", "not_null", "account_id IS NULL"),
+    ("report_start_dt", "not_null", "report_start_dt IS NULL"),
+    ("impressions", "not_null", "impressions IS NULL"),
+    ("impressions", "non_negative", "impressions < 0"),
+    ("spend", "non_negative", "spend < 0"),
+    ("reach", "non_negative", "reach < 0"),
+    ("reach", "not_above_impressions", "reach > impressions"),
+    ("frequency", "matches_ratio", "reach > 0 AND NOT ((frequency - 0.00000005) * reach <= impressions "
+     "AND impressions < (frequency + 0.00000005) * reach)"),
+    ("report_end_dt", "not_before_start", "report_end_dt < report_start_dt"),
+]
+CHECK_QUALITY_SQL = f"WITH {_FACT_CTE}, counts AS (" + " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, '{rule}' AS constraint_name, count(*) FILTER ({broken}) AS cnt_rowsaffected FROM fact"
+    for column, rule, broken in _CONSTRAINTS) + """
+  UNION ALL SELECT 'natural_key', 'unique', 0  -- the load keeps one row per key
+)
+SELECT *, CASE WHEN cnt_rowsaffected = 0 THEN 'P' ELSE 'F' END AS status FROM counts
+"""
+
+_PROCESS_ATTRIBUTES = ["processcategory", "extractoverlap", "source", "filecount", "recsperfile", "workflow",
+                       "etl_processor", "table_name"]
+_REGISTRY_CTE = """
+registry AS (
+  SELECT cidw_etlprocess_id, processname, lastcompletiondttm, {attributes} FROM etl_processes
+  UNION ALL
+  SELECT (SELECT max(cidw_etlprocess_id) FROM etl_processes) + dense_rank() OVER (ORDER BY processname),
+         processname, NULL, {attributes}
+  FROM process_updates WHERE processname NOT IN (SELECT processname FROM etl_processes)
+)
+""".format(attributes=", ".join(_PROCESS_ATTRIBUTES))
+INSERT_MISSING_PROCESSES_SQL = f"WITH {_REGISTRY_CTE} SELECT * FROM registry"
+UPSERT_PROCESSES_SQL = f"WITH {_REGISTRY_CTE} SELECT r.cidw_etlprocess_id, r.processname, r.lastcompletiondttm, " + ", ".join(
+    f"CASE WHEN u.processname IS NULL THEN r.{name} ELSE u.{name} END AS {name}" for name in _PROCESS_ATTRIBUTES) + """
+FROM registry r LEFT JOIN process_updates u ON r.processname = u.processname
+"""
+
+REPLACE_PROCESS_PARAMS_SQL = """
+SELECT * FROM etl_params WHERE processname NOT IN (SELECT processname FROM process_updates)
+UNION ALL
+SELECT (SELECT max(cidw_etlparam_id) FROM etl_params) + row_number() OVER (
+         ORDER BY processname, context NULLS FIRST, param_name NULLS FIRST, param_value NULLS FIRST, cidw_etlparam_id),
+       processname, param_name, context, param_value
+FROM param_updates WHERE processname IN (SELECT processname FROM process_updates)
+"""
+
+NUMBER_PROCESS_ROWS_SQL = """
+SELECT processcategory, row_number() OVER (PARTITION BY processcategory ORDER BY processname, context NULLS FIRST,
+         param_name NULLS FIRST, cidw_etlparam_id) AS seq,
+       cidw_etlparam_id, processname, param_name, context
+FROM etl_params JOIN (SELECT DISTINCT processcategory, processname FROM etl_processes) USING (processname)
+"""
+
+PROCESS_MANIFEST_SQL = """
+WITH owners AS (SELECT table_name, processname, min(processcategory) AS processcategory
+                FROM etl_processes WHERE table_name IS NOT NULL GROUP BY ALL)
+SELECT table_name, 1000 + row_number() OVER (PARTITION BY table_name
+         ORDER BY processcategory, processname, cidw_etlprocess_id) AS seq,
+       'process' AS kind, processname, processcategory, NULL AS param_name, NULL AS context, NULL AS param_value
+FROM etl_processes WHERE table_name IS NOT NULL
+UNION ALL
+SELECT table_name, 7000 + row_number() OVER (PARTITION BY table_name ORDER BY processname, context NULLS FIRST,
+         param_name NULLS FIRST, cidw_etlparam_id),
+       'param', processname, processcategory, param_name, context, param_value
+FROM etl_params JOIN owners USING (processname)
+"""
+
+PROCESS_NAME_PARTS_SQL = """
+WITH parts AS (
+  SELECT cidw_etlprocess_id, processname, length(processcategory) + instr(processname, processcategory) + 1 AS prefix,
+         length(processname) AS total_len,
+         CASE WHEN instr(processname, '_') > 0 THEN length(regexp_extract(processname, '^(.*)_', 1)) + 1
+              ELSE length(processname) + 1 END AS postfix
+  FROM etl_processes
+)
+SELECT *, postfix - prefix AS tablelen,
+       CASE WHEN postfix > prefix THEN substring(processname, prefix, postfix - prefix) ELSE '' END AS segment
+FROM parts
+"""
+
+REFRESH_PROCESS_WATERMARKS_SQL = """
+WITH done AS (SELECT cidw_etlprocess_id, max(enddttm) AS last FROM etl_executions WHERE status = 'S' GROUP BY ALL)
+SELECT p.* REPLACE (greatest(p.lastcompletiondttm, d.last) AS lastcompletiondttm)
+FROM etl_processes p LEFT JOIN done d USING (cidw_etlprocess_id)
+"""
+
+LOAD_TRACKER_REPORT_SQL = """
+SELECT cidw_etlload_id AS "load id", cidw_etlprocess_id AS "process id", cidw_load_dttm AS "utc time processed",
+       source AS "data source", entity, cidw_extractfilename AS "filename in error",
+       ifnull(noofprocessedrecs, 0) AS "records processed", ifnull(noofloadedrecs, 0) AS "records loaded",
+       ifnull(nooferrorrecs, 0) AS "records in error", ifnull(noofuniquekeys, 0) AS "number of uniques",
+       isbadfile AS "bad file?", ifnull(badfilereason, 'N/A') AS "bad file reason"
+FROM load_tracker_log
+"""
+
+FEED_DELIVERY_GAPS_SQL = """
+WITH deliveries AS (
+  SELECT 'transfer' AS log, processname AS feed, CAST(cidw_load_dttm AS DATE) AS day
+  FROM etl_file_transfers WHERE transfer_status = 'S'
+  UNION
+  SELECT 'tracker', source || '/' || entity, CAST(cidw_load_dttm AS DATE) FROM load_tracker_log
+),
+missing AS (  -- every day without a delivery, numbered so that neighbours share a group
+  SELECT log, feed, day, day - CAST(row_number() OVER (PARTITION BY log, feed ORDER BY day) AS INT) AS stretch
+  FROM (SELECT log, feed, CAST(unnest(generate_series(min(day), DATE '2024-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+        FROM deliveries WHERE day < '2024-07-01' GROUP BY log, feed)
+  ANTI JOIN deliveries USING (log, feed, day)
+)
+SELECT log, feed, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days,
+       max(day) = '2024-06-30' AS is_open
+FROM missing GROUP BY log, feed, stretch
+"""
+
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = """
+WITH seen AS (SELECT DISTINCT account_id, campaign_id, viewer_id FROM ad_events WHERE lower(trim(event_type, ' ')) = 'impression'),
+sizes AS (SELECT account_id, campaign_id, count(*) AS n FROM seen GROUP BY ALL),
+pairs AS (
+  SELECT a.account_id, a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, count(*) AS shared_viewers
+  FROM seen a JOIN seen b ON a.account_id = b.account_id AND a.viewer_id = b.viewer_id AND a.campaign_id < b.campaign_id
+  GROUP BY ALL
+)
+SELECT p.*, a.n AS viewers_a, b.n AS viewers_b, shared_viewers::DOUBLE / least(a.n, b.n) AS overlap
+FROM pairs p JOIN sizes a ON p.account_id = a.account_id AND campaign_a = a.campaign_id
+JOIN sizes b ON p.account_id = b.account_id AND campaign_b = b.campaign_id
+"""

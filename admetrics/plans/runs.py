@@ -15,9 +15,11 @@ from admetrics.sources.tables import Tables
 AS_OF = "2024-07-01 00:00:00"
 
 
-def _report(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, legacy: bool = False, newest: int | None = None) -> DataFrame:
+    """The run report, of the whole log or of a recent part with at least the `newest` runs."""
     t = Tables(spark, data_dir)
-    return runs.run_report(t.etl_executions, t.etl_processes, legacy=legacy)
+    executions = runs.recent_executions(t.etl_executions, t.etl_processes, newest) if newest else t.etl_executions
+    return runs.run_report(executions, t.etl_processes, legacy=legacy)
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,22 +40,22 @@ def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest run tags: two for the current report, ten for statistics."""
-    return runs.top_runs(_report(spark, data_dir))
+    return runs.top_runs(_report(spark, data_dir, newest=10))
 
 
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run report rows of the two newest runs."""
-    return runs.latest_runs(_report(spark, data_dir), 2)
+    return runs.latest_runs(_report(spark, data_dir, newest=2), 2)
 
 
 def current_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open and last finished runs, by area and source, in Pacific time."""
-    return runs.current_run_report(_report(spark, data_dir))
+    return runs.current_run_report(_report(spark, data_dir, newest=2))
 
 
 def current_run_report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-run report as first shipped (placeholder, minutes and wildcard quirks)."""
-    return runs.current_run_report(_report(spark, data_dir, legacy=True), legacy=True)
+    return runs.current_run_report(_report(spark, data_dir, legacy=True, newest=2), legacy=True)
 
 
 def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +65,12 @@ def area_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the ten newest runs."""
-    return runs.run_stats(_report(spark, data_dir))
+    return runs.run_stats(_report(spark, data_dir, newest=10))
 
 
 def run_stats_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run statistics as first shipped: completion never detected, placeholder counted."""
-    return runs.run_stats(_report(spark, data_dir, legacy=True), legacy=True)
+    return runs.run_stats(_report(spark, data_dir, legacy=True, newest=10), legacy=True)
 
 
 def classify_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,11 @@ def test_promotion_is_repeatable_and_rejects_repeated_names(spark, sf001, tmp_pa
     t = Tables(spark, sf001)
     twice = metadata.upsert(once, t.process_updates)
     assert normalized(once.collect()) == normalized(twice.collect())
-    promoted = jobs.promote_process_metadata(spark, sf001, out=str(tmp_path), passes=2)
+    for _ in range(2):
+        promoted = jobs.promote_process_metadata(spark, sf001, out=str(tmp_path))
     assert normalized(promoted.collect()) == normalized(once.collect())
+    refreshed = jobs.refresh_process_watermarks(spark, sf001, out=str(tmp_path))  # of the promoted registry
+    assert refreshed.count() == promoted.count() > t.etl_processes.count()
     doubled = t.process_updates.unionByName(t.process_updates.limit(1))
     with pytest.raises(metadata.DuplicateSourceKeyError):
         metadata.upsert(t.etl_processes, doubled)

@@ -133,3 +133,18 @@ def test_large_constant_volumes_have_no_spread(spark):
     found = {r["start_date"].day: r for r in volumes.forecast_alerts(daily).collect()}
     assert found[30]["residual_sd"] == 0 and found[30]["forecast_row_count"] == 123_456_789
     assert [d for d, r in found.items() if r["forecast_alert"]] == [31]
+
+
+def test_quality_counts_rows_and_repeated_keys(spark):
+    day = dt.datetime(2024, 1, 1)
+    rows = [("a", day, day, 10, 5, Decimal("2.0")), ("a", day, day, 10, 5, Decimal("2.1")), ("b", day, day, -4, 0, None),
+            (None, day, day - dt.timedelta(1), None, 3, None), ("c", None, day, 2, 4, None)]
+    fact = spark.createDataFrame(rows, "ad_id string, report_start_dt timestamp_ntz, report_end_dt timestamp_ntz, "
+                                       "impressions long, reach long, frequency decimal(18,7)").selectExpr(
+        "*", "'7' as account_id", "1.0 as spend", "'65+' as target_age_range", "'male' as target_gender")
+    found = {tuple(r)[:2]: r["cnt_rowsaffected"] for r in files.check_quality(fact).collect() if r["status"] == "F"}
+    assert found == {("ad_id", "not_null"): 1, ("report_start_dt", "not_null"): 1, ("impressions", "not_null"): 1,
+                     ("impressions", "non_negative"): 1, ("reach", "not_above_impressions"): 2,
+                     ("frequency", "matches_ratio"): 1, ("report_end_dt", "not_before_start"): 1,
+                     ("natural_key", "unique"): 2}
+    assert len(files.check_quality(fact.limit(0)).where("status = 'P'").collect()) == 11

@@ -30,6 +30,20 @@ def tables(spark):
     return executions, processes
 
 
+def test_recent_runs_are_found_from_their_markers(spark, tables):
+    executions, processes = tables
+    recent = runs.recent_executions(executions, processes, 1)
+    # one run has ended and one is open: the newest tag that a marker carries reaches back to the first run
+    assert recent.count() == 6
+    later = spark.createDataFrame([(7, 3, "S", T(2024, 1, 12, 9, 0, 0), T(2024, 1, 12, 9, 1, 0), 0)], executions.schema)
+    longer = executions.unionByName(later)
+    recent = runs.recent_executions(longer, processes, 1)
+    assert {r["cidw_etlload_id"] for r in recent.collect()} == {4, 5, 7}
+    kept = {tuple(r) for r in runs.run_report(recent, processes).collect()}
+    newest = runs.latest_runs(runs.run_report(longer, processes), 1)
+    assert kept == {tuple(r) for r in newest.select(runs.run_report(recent, processes).columns).collect()}
+
+
 def test_run_tags_and_durations(tables):
     executions, processes = tables
     rows = {r["start_time"]: r for r in runs.run_report(executions, processes).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 
 # How the tokenizer's vocabulary expects text to be split before its pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer runs of white space are too much for the pattern's look-ahead.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class SpanEncoder:
@@ -22,11 +25,17 @@ class SpanEncoder:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("sections", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = list(map(len, ranks))
 
     def ends(self, text: str) -> np.ndarray:
-        return np.cumsum(self.sizes[self.encoding.encode_ordinary(text)])
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            ids += self.encoding.encode_ordinary(text[at:run.start()])
+            at = run.end() - (run.end() < len(text))  # the last space belongs to the word that follows
+            ids += self.whole.encode_ordinary(text[run.start():at])
+        return np.cumsum(self.sizes[ids + self.encoding.encode_ordinary(text[at:])])
 
 
 def attribute_tokens(token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -185,6 +185,11 @@ def test_section_tokens_add_up(spark):
         assert sum(r["n_tokens"] for r in own) == len(encoder.ends(text or ""))
         if text:
             assert "".join(text[r["start"]:r["end"]] for r in sorted(own, key=lambda r: r["section"])) == text
+    assert token_counts.count_section_tokens(frame(spark, []), ranks).count() == 0
+    for size in (9_999, 10_000, 300_000):  # the same tokens however long white space is split
+        for text in ("a" + " " * size + "b\n" + "\n" * size + "c", "\t" * size):
+            assert encoder.ends(text).tolist() == np.cumsum(encoder.sizes[encoder.encoding.encode_ordinary(text)]).tolist()
+    assert encoder.ends("a" + " " * 3_000_000 + "b")[-1] == 3_000_002
     # a token over a boundary goes to the larger part, of equal parts to the first
     assert token_counts.attribute_tokens(np.array([3, 7, 9]), np.array([0, 4, 8]), np.array([4, 8, 9])).tolist() == [0, 1, 1]
 

@@ -77,7 +77,9 @@ def test_best_fit_decreasing_takes_the_tightest_window():
     assert sorted(100 - sum(lengths[i] for i in w) for w in windows) == sorted(rooms)
 
 
-def test_similar_documents_agree_with_brute_force(spark):
+@pytest.mark.parametrize("block_weight", [similar.BLOCK_WEIGHT, 10 * similar.SET_WEIGHT])
+def test_similar_documents_agree_with_brute_force(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(similar, "BLOCK_WEIGHT", block_weight)  # small blocks: the family spans many
     base = prose(1, 120).split()
     pick, rows = random.Random(5), []
     for i in range(90):  # a family of copies with a few words changed, larger than pairs are made for
@@ -85,6 +87,8 @@ def test_similar_documents_agree_with_brute_force(spark):
         for _ in range(pick.randint(0, 5)):
             own[pick.randrange(120)] = f"w{pick.random()}"
         rows.append((i + 100, " ".join(own)))
+    for i in range(60):  # shortened ones, of many sizes, that share passages with the family
+        rows.append((i + 200, " ".join(base[i % 7:120 - i] + prose(3000 + i // 4, i % 4 * 8).split())))
     rows += [(i + 300, prose(1000 + i, 60)) for i in range(30)] + [(i + 400, prose(1000 + i, 60).upper()) for i in range(5)]
     rows += [(500, "a b"), (501, "A  b"), (502, None), (503, ""), (None, "a b")]
     found = {r[0]: (r[1], r[2]) for r in similar.similar_documents(frame(spark, rows).withColumn("node", F.lit(1))).collect()}

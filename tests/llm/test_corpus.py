@@ -77,9 +77,9 @@ def test_best_fit_decreasing_takes_the_tightest_window():
     assert sorted(100 - sum(lengths[i] for i in w) for w in windows) == sorted(rooms)
 
 
-@pytest.mark.parametrize("block_weight", [similar.BLOCK_WEIGHT, 10 * similar.SET_WEIGHT])
-def test_similar_documents_agree_with_brute_force(spark, monkeypatch, block_weight):
-    monkeypatch.setattr(similar, "BLOCK_WEIGHT", block_weight)  # small blocks: the family spans many
+@pytest.mark.parametrize("tile", [similar.TILE, 10])
+def test_similar_documents_agree_with_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(similar, "TILE", tile)  # small tiles: the family spans many
     base = prose(1, 120).split()
     pick, rows = random.Random(5), []
     for i in range(90):  # a family of copies with a few words changed, larger than pairs are made for

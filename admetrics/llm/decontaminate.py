@@ -22,6 +22,7 @@ from admetrics.llm import words
 PASSAGE = 64  # words; windows are twice as long, so each passage lies whole in one of them
 RANK = 256  # passages are decomposed in blocks of as many, so no passage gets lost in a space too small
 ANSWER_WORDS = 8
+LEAST_WEIGHT = 0.1
 
 
 class Reference(NamedTuple):
@@ -99,8 +100,9 @@ def latent_space(passages: DataFrame, terms: int, rank: int, seed: int = 7) -> n
 def learn_reference(docs: DataFrame, benchmark: DataFrame) -> Reference | None:
     """Passages of `benchmark` (item_id, text) with word weights from all of `docs` (text); None without any words.
 
-    Words of more than a tenth of all texts carry no weight, so a passage of such words alone isn't
-    found. The benchmark has to fit in memory: it and its latent spaces are sent to every task.
+    Words of more than a tenth of all texts carry little weight, but never none: a passage that so many
+    texts hold consists of such words alone. The benchmark has to fit in memory: it and its latent
+    spaces are sent to every task.
     """
     spark = docs.sparkSession
     rows = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null").toArrow()
@@ -114,8 +116,8 @@ def learn_reference(docs: DataFrame, benchmark: DataFrame) -> Reference | None:
         return None
     terms = np.unique(np.concatenate(passages))
     total, found = _word_counts(docs, terms)
-    weights = np.log((total + 1) / (found + 0.5)).clip(0)
-    weights[found > 0.1 * total + 1] = 0  # words of every other sentence tell nothing
+    weights = np.log((total + 1) / (found + 0.5)).clip(LEAST_WEIGHT)
+    weights[found > 0.1 * total + 1] = LEAST_WEIGHT  # words of every other sentence tell little
     spaces = []
     for first in range(0, len(passages), RANK):
         sparse = [np.unique(np.searchsorted(terms, p)) for p in passages[first:first + RANK]]

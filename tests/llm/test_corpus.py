@@ -125,6 +125,17 @@ def test_decontamination_finds_exact_and_reworded_passages_only(spark):
     assert decontaminate.find_leaks(rows, empty).where(F.size("leaks") > 0).count() == 0
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_decontamination_finds_passages_of_many_documents(spark, every):
+    items = [(i, prose(50 + i, 40)) for i in range(3)]
+    docs = [(i, f"{prose(500 + i, 70)} {items[0][1] if i % every == 0 else ''} {prose(900 + i, 50)}") for i in range(60)]
+    docs.append((100, f"{items[1][1]} {items[0][1]} {items[2][1]}"))  # the frequent one amid rare ones
+    rows = frame(spark, docs)
+    reference = decontaminate.learn_reference(rows, frame(spark, items, "item_id long, text string"))
+    found = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in decontaminate.find_leaks(rows, reference).collect()}
+    assert found == {i: [0] if i % every == 0 else [] for i in range(60)} | {100: [0, 1, 2]}
+
+
 def test_longest_common_subsequence():
     pick = random.Random(2)
     for _ in range(50):

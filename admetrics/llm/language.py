@@ -64,15 +64,18 @@ def _declared(column: Column) -> Column:
     return F.when(tag != "", tag)
 
 
-def learn_languages(rows: DataFrame, max_rows: int = 20_000, least_share: float = 0.005) -> Languages:
+def learn_languages(rows: DataFrame, max_texts: int = 20_000, least_trigrams: int = 1_000) -> Languages:
     """Trigram statistics for the languages declared in `rows` (text, declared).
 
-    About `max_rows` rows that declare a language are used, chosen by a hash of the text. Languages
-    with less than `least_share` of their trigrams aren't modelled.
+    About `max_texts` different texts of each declared language are used, chosen by a hash, so neither
+    rare languages nor those with many copies of a text are lost. Languages with fewer than
+    `least_trigrams` aren't modelled: that is too little to learn from.
     """
     tagged = rows.select("text", _declared(F.col("declared")).alias("language")).where("language is not null and text is not null")
-    share = min(1.0, max_rows / max(1, tagged.count()))
-    chosen = tagged.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    tagged = tagged.withColumn("_hash", F.xxhash64("text"))
+    shares = tagged.groupBy("language").agg((max_texts / F.approx_count_distinct("_hash")).alias("_share"))
+    chosen = tagged.join(F.broadcast(shares), "language").where(
+        F.pmod("_hash", F.lit(1 << 30)) < F.col("_share") * (1 << 30)).select("text", "language")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -87,10 +90,10 @@ def learn_languages(rows: DataFrame, max_rows: int = 20_000, least_share: float
             yield pa.record_batch([pa.array([name] * len(at)), pa.array(at), pa.array(own[at])],
                                   names=["language", "bucket", "n"])
 
-    counts = (chosen.mapInArrow(count, "language string, bucket long, n long").where("bucket > 0")
-              .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    counts = stored(rows.sparkSession, chosen.mapInArrow(count, "language string, bucket long, n long").where("bucket > 0")
+                    .groupBy("language", "bucket").agg(F.sum("n").alias("n")), "trigram_counts")
     enough = counts.groupBy("language").agg(F.sum("n").alias("total")).toPandas()
-    names = sorted(enough[enough["total"] >= least_share * enough["total"].sum()]["language"])
+    names = sorted(enough[enough["total"] >= least_trigrams]["language"])
     tables = np.full((len(names) + 1, TRIGRAMS), np.log(1 / 20_000))  # unknown: any of so many trigrams alike
     found = counts.where(F.col("language").isin(names)).toPandas()
     for k, name in enumerate(names):

@@ -162,6 +162,17 @@ def test_languages_fuse_text_and_origin(spark):
     assert language.identify_languages(table, nothing).where("accepted").count() == 0
 
 
+def test_rare_languages_are_learned_beside_a_very_long_text(spark):
+    rare = "ja on ei se että oli hän mutta kun niin myös sitä kuin joka ovat vain".split()
+    rows = [(i, prose(i, 80, GERMAN), "de") for i in range(20)] + [(i + 20, " ".join(rare[k % 16] for k in range(i, i + 90)), "fi") for i in range(9)]
+    rows += [(i + 40, " ".join([prose(7, 3000)] * 20), "en") for i in range(8)] + [(50, "ei se on", "xx")]
+    table = frame(spark, rows, "doc_id long, text string, declared string")
+    models = language.learn_languages(table)
+    assert models.names == ["de", "en", "fi", "und"]  # three words are too few to learn from
+    found = language.identify_languages(table.where("declared <> 'xx'"), models, "declared").collect()
+    assert all(r["language"] == r["declared"] and r["accepted"] for r in found)
+
+
 def test_quality_model_on_held_out_texts(spark):
     good = [(i, prose(i, 60)) for i in range(200)]
     bad = [(i + 200, " ".join(w + "$$$" for w in prose(i, 60).split())) for i in range(200)]

@@ -1,7 +1,7 @@
 """Web archives as a chunked record table: written and read back without holding a payload whole.
 
 A payload longer than a chunk becomes a series of WARC segments: one row, and one archive record,
-for each record id and chunk number. Archives are plain text files in which every record begins
+for each page row and chunk number. Archives are plain text files in which every record begins
 with the WARC version line. A payload that contains its beginning is cut inside it, so readers can
 split archives there and share a large file between tasks.
 """
@@ -67,7 +67,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, chunk_char
     marked = full.join(firsts, ["payload_digest", "payload_bytes"], "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     marked = marked.withColumns({"first_id": F.when(revisit, F.col("first_id")),
-                                 "payload": F.when(revisit, F.lit("")).otherwise(F.col("payload"))})
+                                 "payload": F.when(revisit, F.lit("")).otherwise(F.col("payload")),
+                                 "copy": F.monotonically_increasing_id()})  # tells the segments of repeated rows apart
     kind = F.when(F.col("chunk_no") > 0, "continuation").when(F.col("first_id").isNotNull(), "revisit").otherwise("response")
     page = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     record = F.concat(F.lit("<urn:page:"), page, F.lit(">"))
@@ -81,6 +82,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, chunk_char
         header("WARC-Refers-To", F.when(F.col("first_id").isNotNull(), F.concat(F.lit("<urn:page:"), F.col("first_id"), F.lit(">")))),
         header("WARC-Segment-Number", F.when(several, F.col("chunk_no") + 1)),
         header("WARC-Segment-Count", F.when(several, F.col("n_chunks"))),
+        header("WARC-Segment-Copy", F.when(several, F.col("copy"))),
         header("Content-Length", F.octet_length("chunk")))
     # the writer ends each row with the last line break of a record
     payload_chunks(marked, chunk_chars).select(
@@ -89,7 +91,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, chunk_char
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The chunked record table of the archives under `path`, one row per record id and chunk number."""
+    """The chunked record table of the archives under `path`, one row per page row (page_id, copy) and chunk number."""
     raw = spark.read.option("lineSep", VERSION_LINE).text(path).where("value <> ''")
     end = F.locate("\r\n\r\n", F.col("value"))
     split = raw.select(F.substring("value", F.lit(1), end + 1).alias("head"),
@@ -100,35 +102,36 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return split.select(
         field("WARC-Record-ID", "<urn:page:([^>]*)>").try_cast("long").alias("page_id"), field("WARC-Type").alias("record_type"),
         field("WARC-Target-URI").alias("url"), F.coalesce(number("WARC-Segment-Number") - 1, F.lit(0)).alias("chunk_no"),
-        F.coalesce(number("WARC-Segment-Count"), F.lit(1)).alias("n_chunks"), chunk.alias("chunk"),
+        F.coalesce(number("WARC-Segment-Count"), F.lit(1)).alias("n_chunks"),
+        F.coalesce(number("WARC-Segment-Copy"), F.lit(0)).alias("copy"), chunk.alias("chunk"),
         number("Content-Length").alias("chunk_bytes"), number("WARC-Payload-Length").alias("stated_bytes"),
         field("WARC-Payload-Digest", "sha1:([^\r]*)").alias("stated_digest"),
         field("WARC-Refers-To", "<urn:page:([^>]*)>").try_cast("long").alias("refers_to"))
 
 
 def running_digests(chunks: DataFrame) -> DataFrame:
-    """(page_id, stated_digest, chunk_no, n_chunks, total_bytes, digest): each chunk with the digest of all up to it.
+    """(page_id, stated_digest, copy, chunk_no, n_chunks, total_bytes, digest): each chunk with the digest of all up to it.
 
-    Chunks of a record meet in one task in their order and are read one after the other.
+    Chunks of a page row meet in one task in their order and are read one after the other.
     """
-    schema = "page_id long, stated_digest string, chunk_no long, n_chunks long, total_bytes long, digest string"
+    schema = "page_id long, stated_digest string, copy long, chunk_no long, n_chunks long, total_bytes long, digest string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sha, size = None, hashlib.sha1(), 0
         for batch in batches:
             sizes, digests = [], []
-            for page, stated, number, chunk in zip(*[c.to_pylist() for c in batch.columns[:3]], batch.column(4)):
-                if number == 0 or key != (page, stated):
-                    key, sha, size = (page, stated), hashlib.sha1(), 0
+            for *own, number, chunk in zip(*[c.to_pylist() for c in batch.columns[:4]], batch.column(5)):
+                if number == 0 or key != own:
+                    key, sha, size = own, hashlib.sha1(), 0
                 data = chunk.as_buffer()
                 sha.update(data)
                 size += len(data)
                 sizes.append(size)
                 digests.append(base64.b32encode(sha.digest()).decode())
-            yield pa.record_batch([*batch.columns[:4], pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-                                  names=["page_id", "stated_digest", "chunk_no", "n_chunks", "total_bytes", "digest"])
+            yield pa.record_batch([*batch.columns[:5], pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
+                                  names=["page_id", "stated_digest", "copy", "chunk_no", "n_chunks", "total_bytes", "digest"])
 
-    keys = ["page_id", "stated_digest"]
+    keys = ["page_id", "stated_digest", "copy"]
     rows = chunks.select(*keys, "chunk_no", "n_chunks", F.col("chunk").cast("binary").alias("chunk"))
     return rows.repartition(*keys).sortWithinPartitions(*keys, "chunk_no").mapInArrow(run, schema)
 

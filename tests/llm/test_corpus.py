@@ -262,7 +262,23 @@ def test_archives_return_every_payload(spark, chunk_chars):
     assert {i: r["refers_to"] for i, r in found.items() if r["record_type"] == "revisit"} == {2: 1, 4: 3, 8: 5}
 
 
+def test_repeated_long_pages_keep_their_digests(spark):
+    rows = [(1, "u", "abcdefghijkl")] * 3 + [(None, "u", "mnopqrstuvwxyz")] * 2
+    pages = frame(spark, rows, "page_id long, url string, html string")
+    found = warc.archive_round_trip(pages, chunk_chars=5).collect()
+    digest = {i: base64.b32encode(hashlib.sha1(html.encode()).digest()).decode() for i, _, html in rows}
+    assert sorted(str(r["page_id"]) for r in found) == ["1", "1", "1", "None", "None"]
+    assert all(r["intact"] and r["payload_digest"] == digest[r["page_id"]] for r in found)
+
+
 def test_piece_checksums(spark, tmp_path):
     frame(spark, [(1, "the cat"), (2, None)]).write.parquet(os.fspath(tmp_path / "documents.parquet"))
     found = {r["doc_id"]: r["ids_crc32"] for r in queries.packed_sequences(spark, os.fspath(tmp_path)).collect()}
     assert found[2] == zlib.crc32((2).to_bytes(4, "little"))
+
+
+def test_near_duplicates_go_without_other_texts_of_their_id(spark):
+    text, other = prose(1, 80), prose(2, 80)
+    rows = [(3, text), (5, text + " end"), (5, other), (5, other), (7, other + " end"), (8, prose(3, 80)), (9, None), (None, text)]
+    kept = corpus_pipeline.distinct_texts(spark, frame(spark, rows), "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, frame(spark, [rows[i] for i in (0, 2, 5, 6, 7)]).collect()))

@@ -110,6 +110,13 @@ def test_similar_documents_agree_with_brute_force(spark, monkeypatch, tile):
     assert similar.similar_documents(frame(spark, [])).count() == 0
 
 
+def test_rows_without_id_hide_no_links(spark):
+    text = prose(1, 80)
+    rows = [(None, text), (1, text), (2, text + " end")]
+    found = similar.similar_documents(frame(spark, rows).coalesce(1)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {None: None, 1: 1, 2: 1}
+
+
 def test_decontamination_finds_exact_and_reworded_passages_only(spark):
     items = [(i, prose(50 + i, 40)) for i in range(6)] + [(6, None), (7, "")]
     changed = items[1][1].split()

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admetrics.llm import chat, decontaminate, language, packing, quality, rules, similar, token_counts, url_filter, warc
+from admetrics.llm import chat, decontaminate, language, packing, quality, repeats, rules, simhash, similar, token_counts, url_filter, warc
 from admetrics.session import configure
 from admetrics.sources.tables import read_table
 
@@ -105,3 +105,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back, with its payload's digest and what it revisits."""
     return warc.archive_round_trip(_read(spark, data_dir, "pages"))
+
+
+def similar_prints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash over runs of four words, and its class of documents with near ones."""
+    return simhash.similar_fingerprints(_read(spark, data_dir, "documents"), size=4)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs in short: their number, the one with most periods, and checksums.
+
+    The checksums cover the list of runs and the text that keeps each run's first period only.
+    """
+    found = repeats.collapse_runs(docs)
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    rank = lambda r: F.struct((r["length"] / r["period"]).alias("periods"), -r["start"], -r["period"], r.alias("run"))
+    best = F.array_max(F.transform("runs", rank))["run"]
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), "runs", "collapsed").select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -119,6 +119,24 @@ def word_blocks(texts: pa.Array, classes: np.ndarray = WORDS, codes: np.ndarray
                     np.searchsorted(starts, begins))
 
 
+def single_spaced(block: Block, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's kept words (a mask) joined by one space in each row.
+
+    Gives the bytes, where each kept word begins in them, and the rows' offsets.
+    """
+    row = np.repeat(np.arange(len(block.rows) - 1), np.diff(block.rows))[kept]
+    starts, stops = block.starts[kept], block.ends[kept].copy()
+    stops[:-1] += row[1:] == row[:-1]  # with the space after the word, unless it is the row's last
+    data = block.data.copy()
+    data[block.ends] = ord(" ")
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[stops] -= 1
+    sizes = stops - starts
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return data[np.cumsum(edges[:-1], dtype=np.int8) > 0], ends[:-1], ends[np.searchsorted(row, np.arange(len(block.rows)))]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for every run of `size` words; fewer words than that form one run."""
     if len(hashes) == 0:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from admetrics.session import run_folder
+from admetrics.sources.sinks import remove_own_folder
+
+_made: list[list[str]] = []
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -14,5 +19,22 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     table's real size when it chooses a join.
     """
     path = run_folder(spark, name)
+    if _made:
+        _made[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what `build` returns, then remove the tables that it stored on the way."""
+    _made.append([])
+    path = run_folder(spark, name)
+    try:
+        df = build()
+        df.write.parquet(path)
+    finally:
+        for made in _made.pop():
+            remove_own_folder(spark, made)
+    if _made:
+        _made[-1].append(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,11 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
-    """Store what `build` returns, then remove the tables that it stored on the way."""
+    """Store what `build` returns, then remove the tables that it stored on the way.
+
+    Spark deletes a shuffle's files once the plan that wrote them has been garbage-collected. On a driver with
+    memory to spare that may take until the disks are full, so both sides of the driver collect here.
+    """
     _made.append([])
     path = run_folder(spark, name)
     try:
@@ -37,4 +42,7 @@ def settled(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> D
             remove_own_folder(spark, made)
     if _made:
         _made[-1].append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    df = spark.read.schema(df.schema).parquet(path)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return df

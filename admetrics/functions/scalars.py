@@ -86,5 +86,11 @@ def date_text_to_ts(col: Column) -> Column:
     return F.try_to_date(col, "yyyy-MM-dd").cast("timestamp_ntz")
 
 
+def micros_to_money(micros: str) -> Column:
+    """Millionths of a currency to DECIMAL(18,2), rounded half up; NULL is nothing."""
+    total = F.coalesce(F.col(micros), F.lit(0)).cast("decimal(38,0)")
+    return F.round(total / F.lit(1_000_000).cast("decimal(38,0)"), 2).cast("decimal(18,2)")
+
+
 def normalized_event_type(col: Column) -> Column:
     return F.lower(F.trim(col))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from admetrics.functions.scalars import last_per_type, normalized_event_type
+from admetrics.functions.scalars import last_per_type, micros_to_money, normalized_event_type
 
 QUARTER = ("2024-01-01", "2024-03-31")
 
@@ -233,3 +233,35 @@ def campaign_audience_overlap(events: DataFrame) -> DataFrame:
         .join(b, ["account_id", "campaign_b"]).select(
             "account_id", "campaign_a", "campaign_b", "viewers_a", "viewers_b", "shared_viewers",
             (F.col("shared_viewers") / F.least("viewers_a", "viewers_b")).alias("overlap"))
+
+
+def response_by_exposure(events: DataFrame) -> DataFrame:
+    """Per campaign and how often people had seen it: viewers, their link clicks from then on, and cost.
+
+    Exposure 0 holds clicks before any impression. Each viewer's events are put in order on their own, so the
+    window never holds more than one person's history with a campaign.
+    """
+    kind = normalized_event_type(F.col("event_type"))
+    own = unique_events(events).select(
+        "campaign_id", "viewer_id", "event_ts", "event_id", "cost_micros", (kind == "impression").alias("seen"),
+        (kind == "link_click").alias("clicked")).where("seen or clicked")
+    before = Window.partitionBy("campaign_id", "viewer_id").orderBy("event_ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = own.withColumn("exposure", F.count_if("seen").over(before).cast("int"))
+    totals = numbered.groupBy("campaign_id", "exposure").agg(
+        F.count_if("seen").alias("viewers"), F.count_if("clicked").alias("link_clicks"),
+        F.sum(F.when(F.col("seen"), F.col("cost_micros"))).alias("micros"))
+    return totals.select(
+        "campaign_id", "exposure", "viewers", "link_clicks",
+        F.when(F.col("viewers") > 0, F.col("link_clicks") / F.col("viewers")).alias("click_rate"), micros_to_money("micros").alias("spend"))
+
+
+def campaign_reach_growth(events: DataFrame) -> DataFrame:
+    """Per campaign and day with an impression: people reached, those reached for the first time, and all so far."""
+    seen = unique_events(events.where(normalized_event_type(F.col("event_type")) == "impression"))
+    daily = seen.groupBy("campaign_id", "viewer_id", F.to_date("event_ts").alias("day")).agg(F.sum("cost_micros").alias("micros"))
+    first = F.min("day").over(Window.partitionBy("campaign_id", "viewer_id")) == F.col("day")
+    days = daily.withColumn("first", first).groupBy("campaign_id", "day").agg(
+        F.count("*").alias("viewers"), F.count_if("first").alias("new_viewers"), F.sum("micros").alias("micros"))
+    so_far = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("campaign_id", "day", "viewers", "new_viewers", F.sum("new_viewers").over(so_far).alias("total_viewers"),
+                       micros_to_money("micros").alias("spend"))

@@ -91,6 +91,13 @@ def replace_params(params: DataFrame, updates: DataFrame, scope: DataFrame) -> D
     return kept.unionByName(new_rows)
 
 
+def same_params(params: DataFrame, updates: DataFrame, scope: DataFrame) -> bool:
+    """Whether the processes named in `scope` already have exactly the incoming parameters, ids aside."""
+    names = scope.select("processname").distinct()
+    stored, incoming = (df.join(names, "processname", "left_semi").select(*PARAM_COLUMNS[1:]) for df in (params, updates))
+    return stored.exceptAll(incoming).isEmpty() and incoming.exceptAll(stored).isEmpty()
+
+
 def number_process_rows(params: DataFrame, processes: DataFrame) -> DataFrame:
     """Parameters numbered from 1 within each process category, in a fully determined order."""
     pairs = processes.select("processcategory", "processname").distinct()

@@ -359,3 +359,22 @@ def refresh_watermarks(processes: DataFrame, executions: DataFrame) -> DataFrame
         for c in processes.columns
     ]
     return processes.join(latest, "cidw_etlprocess_id", "left").select(*cols)
+
+
+def process_outages(executions: DataFrame, processes: DataFrame) -> DataFrame:
+    """Every stretch in which a process only failed: its first load, its length and the load that ended it.
+
+    Executions follow each other by start time, then load id. An outage that no execution follows is open.
+    """
+    own = Window.partitionBy("cidw_etlprocess_id").orderBy("startdttm", "cidw_etlload_id")
+    following = F.lead(F.struct(F.col("cidw_etlload_id").alias("load"), F.coalesce("enddttm", "startdttm").alias("at"))).over(own)
+    failed = F.coalesce(F.col("status") != "S", F.lit(True))
+    ordered = executions.select("*", failed.alias("failed"), following.alias("next"), F.count_if(~failed).over(own).alias("stretch"))
+    place = F.struct("startdttm", "cidw_etlload_id")
+    outages = ordered.where("failed").groupBy("cidw_etlprocess_id", "stretch").agg(
+        F.min(place).alias("first"), F.max_by("next", place).alias("next"), F.count("*").alias("failures"))
+    return outages.join(processes.select("cidw_etlprocess_id", "processname"), "cidw_etlprocess_id", "left").select(
+        "cidw_etlprocess_id", "processname", F.col("first.cidw_etlload_id").alias("first_failed_load"),
+        F.col("first.startdttm").alias("outage_start"), "failures", F.col("next.load").alias("recovered_load"),
+        F.col("next.at").alias("recovered_at"), seconds_between(F.col("first.startdttm"), F.col("next.at")).alias("outage_seconds"),
+        F.col("next").isNull().alias("is_open"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from admetrics.operators import files
+from admetrics.operators import constraints, files
 from admetrics.schemas import PROJECT_TABLES
+from admetrics.session import run_folder
+from admetrics.sources.sinks import path_exists
 from admetrics.sources.tables import Tables, read_table, table_path
 
 AS_OF = "2024-07-01 00:00:00"
@@ -19,6 +21,20 @@ RELATIONSHIPS = [
     ("etl_control_files", "filename", "etl_file_transfers", "filename"),
 ]
 
+# What the control tables have to satisfy; `audit_control_tables` stores these rows where no constraint table exists yet.
+CONTROL_CONSTRAINTS = [
+    ("etl_processes", "processname", "unique", None),
+    ("etl_params", "processname", "reference", "etl_processes.processname"),
+    ("etl_params", "param_name", "not_null", None),
+    ("etl_executions", "cidw_etlprocess_id", "reference", "etl_processes.cidw_etlprocess_id"),
+    ("etl_executions", "startdttm", "range", "from 2015-02-02 22:06:59"),
+    ("etl_executions", "enddttm", "not_null", None),
+    ("etl_file_transfers", "source", "pattern", ".*/[0-9]{8}/[0-9]{2}/[^/]+"),
+    ("etl_file_transfers", "cidw_etlload_id", "reference", "etl_executions.cidw_etlload_id"),
+    ("etl_file_transfers", "rows_processed", "range", "from 1"),
+    ("load_tracker_log", "isbadfile", "not_null", None),
+]
+
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data files announced by control records, with their declared totals."""
@@ -67,3 +83,12 @@ def feed_delivery_gaps(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     """Days without a delivery per feed, from the transfer log and the load log together."""
     t = Tables(spark, data_dir)
     return files.feed_delivery_gaps(t.etl_file_transfers, t.load_tracker_log, as_of)
+
+
+def audit_control_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Check the control tables against the constraint table in `out`; add rows to it for further checks."""
+    path = f"{out or run_folder(spark, 'audit_control_tables')}/constraints"
+    if not path_exists(spark, path):
+        spark.createDataFrame(CONTROL_CONSTRAINTS, constraints.CONSTRAINT_SCHEMA).coalesce(1).write.parquet(path)
+    return constraints.audit_tables(lambda name: read_table(spark, data_dir, name),
+                                    spark.read.schema(constraints.CONSTRAINT_SCHEMA).parquet(path))

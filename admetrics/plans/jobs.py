@@ -84,33 +84,33 @@ def _process_mark(processes: DataFrame, name: str):
     return (row["mark"], row["overlap"] or 0) if row is not None else (None, 0)
 
 
-def incremental_insights_load(spark: SparkSession, data_dir: str, out: str | None = None,
-                              process: str = INSIGHTS_PROCESS, load_time: str = LOAD_TIME) -> DataFrame:
+def incremental_insights_load(spark: SparkSession, data_dir: str, out: str | None = None, process: str = INSIGHTS_PROCESS,
+                              load_time: str = LOAD_TIME, load_id: int = 2) -> DataFrame:
     """Load records landed since the process mark minus its overlap and upsert them into the fact.
 
-    The starting fact holds the records landed before the mark (load 1). The
-    increment (load 2) is upserted by natural key, the registry's completion
-    time advances to the newest landing read, and the fact is returned.
+    The mark is the process's last completion time in the current registry of `out`, at first in the one that
+    landed. It moves to the newest landing read once the fact holds the increment, so the next run with the same
+    `out` reads only what landed since, and a run stopped in between is repeated without loss. An `out` without a
+    fact gets one from the records landed before the mark (load 1). Returns the fact.
     """
     folder = _folder(spark, out, "incremental_insights_load")
     t = Tables(spark, data_dir)
-    recs, procs = t.insight_records, t.etl_processes
-    mark, overlap = _process_mark(procs, process)
+    recs = t.insight_records
+    processes, params, version = current_registry(spark, folder, t)
+    mark, overlap = _process_mark(processes, process)
     fact_path = f"{folder}/fact"
+    increment = recs
     if mark is not None:
-        before = recs.filter(F.col("landed_at") < _ntz(mark))
-        sinks.write_table(stored_fact_rows(before, 1, load_time), fact_path, partition_by=[PARTITION_COL])
-        since = mark - dt.timedelta(days=int(overlap))
-        increment = recs.filter(F.col("landed_at") >= _ntz(since))
-    else:
-        increment = recs
-    sinks.upsert_partitions(spark, fact_path, stored_fact_rows(increment, 2, load_time), FACT_KEY, STORED_ORDER,
+        if not sinks.path_exists(spark, f"{fact_path}/_SUCCESS"):
+            before = recs.filter(F.col("landed_at") < _ntz(mark))
+            sinks.write_table(stored_fact_rows(before, 1, load_time), fact_path, partition_by=[PARTITION_COL])
+        increment = recs.filter(F.col("landed_at") >= _ntz(mark - dt.timedelta(days=int(overlap))))
+    sinks.upsert_partitions(spark, fact_path, stored_fact_rows(increment, load_id, load_time), FACT_KEY, STORED_ORDER,
                             PARTITION_COL, f"{folder}/staging")
     newest = increment.agg(F.max("landed_at").alias("_newest"))
-    registry = runs.with_one_row(procs, newest).select(
-        *[F.when(F.col("processname") == process, F.coalesce(F.col("_newest"), F.col(c))).otherwise(F.col(c))
-          .alias(c) if c == "lastcompletiondttm" else F.col(c) for c in procs.columns])
-    registry.write.mode("overwrite").parquet(f"{folder}/etl_processes")
+    reached = F.when(F.col("processname") == process, F.greatest("_newest", "lastcompletiondttm")).otherwise(F.col("lastcompletiondttm"))
+    moved = runs.with_one_row(processes, newest).withColumn("lastcompletiondttm", reached).select(processes.columns)
+    _store_registry(folder, version + 1, moved, params)
     return read_fact(spark, fact_path)
 
 
@@ -274,6 +274,7 @@ def promote_process_metadata(spark: SparkSession, data_dir: str, out: str | None
     updates = t.process_updates
     metadata.assert_unique_names(updates)
     processes, params, version = current_registry(spark, folder, t)
-    _store_registry(folder, version + 1, metadata.upsert(processes, updates, check=False),
-                    metadata.replace_params(params, t.param_updates, updates))
+    if not metadata.same_params(params, t.param_updates, updates):  # promoted before: they keep their ids
+        params = metadata.replace_params(params, t.param_updates, updates)
+    _store_registry(folder, version + 1, metadata.upsert(processes, updates, check=False), params)
     return current_registry(spark, folder, t)[0]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admetrics.operators import files, insights
+from admetrics.operators import files, insights, levels
 from admetrics.operators.fact import build_fact, latest_per_key
 from admetrics.schemas import LANDING_ORDER, RECORD_KEY
+from admetrics.session import run_folder
+from admetrics.sources.sinks import write_table
 from admetrics.sources.tables import Tables
 
 
@@ -90,3 +92,20 @@ def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people each pair of an account's campaigns both reached."""
     return insights.campaign_audience_overlap(Tables(spark, data_dir).ad_events)
+
+
+def response_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How people respond to the first, second and each later time they see a campaign."""
+    return insights.response_by_exposure(Tables(spark, data_dir).ad_events)
+
+
+def campaign_reach_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each campaign reached for the first time, day by day."""
+    return insights.campaign_reach_growth(Tables(spark, data_dir).ad_events)
+
+
+def insights_by_level(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every level, time increment and breakdown, answered from a summary stored in `out`."""
+    path = f"{out or run_folder(spark, 'insights_by_level')}/delivery_summary"
+    write_table(levels.summarize_delivery(Tables(spark, data_dir).ad_events), path)
+    return levels.report_by_level(spark.read.parquet(path))

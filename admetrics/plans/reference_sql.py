@@ -788,3 +788,77 @@ SELECT p.*, a.n AS viewers_a, b.n AS viewers_b, shared_viewers::DOUBLE / least(a
 FROM pairs p JOIN sizes a ON p.account_id = a.account_id AND campaign_a = a.campaign_id
 JOIN sizes b ON p.account_id = b.account_id AND campaign_b = b.campaign_id
 """
+
+AUDIT_CONTROL_TABLES_SQL = """
+WITH found AS (
+  SELECT 'etl_processes' AS table_name, 'processname' AS column_name, 'unique' AS constraint_name,
+         (SELECT count(*) FROM etl_processes p WHERE (SELECT count(*) FROM etl_processes q WHERE q.processname = p.processname) > 1) AS n
+  UNION ALL SELECT 'etl_params', 'processname', 'reference',
+         (SELECT count(*) FROM etl_params WHERE processname IS NOT NULL AND processname NOT IN (
+             SELECT processname FROM etl_processes WHERE processname IS NOT NULL))
+  UNION ALL SELECT 'etl_params', 'param_name', 'not_null', (SELECT count(*) FROM etl_params WHERE param_name IS NULL)
+  UNION ALL SELECT 'etl_executions', 'cidw_etlprocess_id', 'reference',
+         (SELECT count(*) FROM etl_executions WHERE cidw_etlprocess_id IS NOT NULL AND cidw_etlprocess_id NOT IN (
+             SELECT cidw_etlprocess_id FROM etl_processes WHERE cidw_etlprocess_id IS NOT NULL))
+  UNION ALL SELECT 'etl_executions', 'startdttm', 'range',
+         (SELECT count(*) FROM etl_executions WHERE startdttm < TIMESTAMP '2015-02-02 22:06:59')
+  UNION ALL SELECT 'etl_executions', 'enddttm', 'not_null', (SELECT count(*) FROM etl_executions WHERE enddttm IS NULL)
+  UNION ALL SELECT 'etl_file_transfers', 'source', 'pattern',
+         (SELECT count(*) FROM etl_file_transfers WHERE NOT regexp_full_match(source, '.*/[0-9]{8}/[0-9]{2}/[^/]+'))
+  UNION ALL SELECT 'etl_file_transfers', 'cidw_etlload_id', 'reference',
+         (SELECT count(*) FROM etl_file_transfers WHERE cidw_etlload_id IS NOT NULL AND cidw_etlload_id NOT IN (
+             SELECT cidw_etlload_id FROM etl_executions WHERE cidw_etlload_id IS NOT NULL))
+  UNION ALL SELECT 'etl_file_transfers', 'rows_processed', 'range', (SELECT count(*) FROM etl_file_transfers WHERE rows_processed < 1)
+  UNION ALL SELECT 'load_tracker_log', 'isbadfile', 'not_null', (SELECT count(*) FROM load_tracker_log WHERE isbadfile IS NULL)
+)
+SELECT table_name, column_name, constraint_name, n AS cnt_rowsaffected, CASE WHEN n = 0 THEN 'P' ELSE 'F' END AS status FROM found
+"""
+
+PROCESS_OUTAGES_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER w AS place FROM etl_executions WINDOW w AS (PARTITION BY cidw_etlprocess_id ORDER BY startdttm, cidw_etlload_id)
+), failed AS (
+  SELECT *, place - row_number() OVER (PARTITION BY cidw_etlprocess_id ORDER BY place) AS island FROM ordered WHERE status IS DISTINCT FROM 'S'
+), outages AS (
+  SELECT cidw_etlprocess_id, arg_min(cidw_etlload_id, place) AS first_failed_load, min(startdttm) AS outage_start, count(*) AS failures, max(place) AS last
+  FROM failed GROUP BY cidw_etlprocess_id, island
+)
+SELECT o.cidw_etlprocess_id, p.processname, first_failed_load, outage_start, failures, n.cidw_etlload_id AS recovered_load,
+       coalesce(n.enddttm, n.startdttm) AS recovered_at,
+       date_diff('second', outage_start, coalesce(n.enddttm, n.startdttm)) AS outage_seconds, n.place IS NULL AS is_open
+FROM outages o LEFT JOIN ordered n ON n.cidw_etlprocess_id = o.cidw_etlprocess_id AND n.place = o.last + 1
+LEFT JOIN etl_processes p ON p.cidw_etlprocess_id = o.cidw_etlprocess_id
+"""
+
+# Every delivery event once, with its type in lower case and without spaces around it.
+_EVENTS_CTE = """
+once AS (SELECT *, lower(trim(event_type)) AS kind FROM ad_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+"""
+
+RESPONSE_BY_EXPOSURE_SQL = "WITH " + _EVENTS_CTE + """, numbered AS (
+  SELECT *, count(*) FILTER (kind = 'impression') OVER (
+      PARTITION BY campaign_id, viewer_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS exposure
+  FROM once WHERE kind IN ('impression', 'link_click')
+), totals AS (
+  SELECT campaign_id, CAST(exposure AS INTEGER) AS exposure, count(*) FILTER (kind = 'impression') AS viewers,
+         count(*) FILTER (kind = 'link_click') AS link_clicks, coalesce(sum(cost_micros) FILTER (kind = 'impression'), 0) AS micros
+  FROM numbered GROUP BY ALL
+)
+SELECT campaign_id, exposure, viewers, link_clicks, CASE WHEN viewers > 0 THEN link_clicks / viewers END AS click_rate,
+       CAST(CAST((micros + 5000) // 10000 AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2)) AS spend
+FROM totals
+"""
+
+CAMPAIGN_REACH_GROWTH_SQL = "WITH " + _EVENTS_CTE + """, seen AS (
+  SELECT campaign_id, viewer_id, CAST(event_ts AS DATE) AS day, cost_micros FROM once WHERE kind = 'impression'
+), days AS (
+  SELECT campaign_id, day, count(DISTINCT viewer_id) AS viewers, coalesce(sum(cost_micros), 0) AS micros FROM seen GROUP BY ALL
+), starts AS (
+  SELECT campaign_id, day, count(*) AS new_viewers FROM (
+      SELECT campaign_id, viewer_id, min(day) AS day FROM seen GROUP BY campaign_id, viewer_id) GROUP BY ALL
+)
+SELECT campaign_id, day, viewers, coalesce(new_viewers, 0) AS new_viewers,
+       CAST(sum(coalesce(new_viewers, 0)) OVER (PARTITION BY campaign_id ORDER BY day) AS BIGINT) AS total_viewers,
+       CAST(CAST((micros + 5000) // 10000 AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2)) AS spend
+FROM days LEFT JOIN starts USING (campaign_id, day)
+"""

@@ -115,3 +115,9 @@ def refresh_process_watermarks_rows(spark: SparkSession, data_dir: str) -> DataF
     """The registry with last completion times advanced (not stored)."""
     t = Tables(spark, data_dir)
     return runs.refresh_watermarks(t.etl_processes, t.etl_executions)
+
+
+def process_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a process kept failing, and the load that ended each."""
+    t = Tables(spark, data_dir)
+    return runs.process_outages(t.etl_executions, t.etl_processes)

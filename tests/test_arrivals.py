@@ -46,6 +46,32 @@ def test_increment_replaces_every_row_it_holds(spark, sf001, tmp_path):
     assert keys == {tuple(r) for r in fact.where("cidw_etlload_id = 2").select(*FACT_KEY).collect()}
 
 
+def test_incremental_loads_move_on(spark, sf001, tmp_path, monkeypatch):
+    recs, landed = Tables(spark, sf001).insight_records, tmp_path / "in"
+    Tables(spark, sf001).etl_processes.write.parquet(f"{landed}/etl_processes.parquet")
+    Tables(spark, sf001).etl_params.write.parquet(f"{landed}/etl_params.parquet")
+    read, build = [], jobs.stored_fact_rows
+    monkeypatch.setattr(jobs, "stored_fact_rows", lambda df, *args: read.append(df.agg(F.min("landed_at")).first()[0]) or build(df, *args))
+    marks = ["2000-01-01", "2024-06-05", "2024-06-20", "2100-01-01"]
+    for k, (since, until) in enumerate(zip(marks, marks[1:])):
+        new = recs.where(F.col("landed_at").between(since, until) & (F.col("landed_at") < until))
+        new.coalesce(1).write.mode("append").parquet(f"{landed}/insight_records.parquet")
+        if k == 1:  # a run that stops before it saves its mark is repeated
+            with monkeypatch.context() as stop:
+                stop.setattr(jobs, "_store_registry", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError):
+                    jobs.incremental_insights_load(spark, str(landed), out=f"{tmp_path}/out", load_id=k + 2)
+        fact = jobs.incremental_insights_load(spark, str(landed), out=f"{tmp_path}/out", load_id=k + 2)
+    overlap = Tables(spark, sf001).etl_processes.where(F.col("processname") == jobs.INSIGHTS_PROCESS).first()["extractoverlap"]
+    assert len(read) == 5  # the starting fact once, then one increment a run
+    for seen, mark in zip(read[2:], ["2024-06-05", "2024-06-05", "2024-06-20"]):
+        last = recs.where(F.col("landed_at") < mark).agg(F.max("landed_at")).first()[0]
+        assert seen >= last - dt.timedelta(days=overlap)
+    whole = jobs.load_insights_fact(spark, sf001, out=f"{tmp_path}/whole")
+    kept = [c for c in whole.columns if c not in ("cidw_etlload_id", "cidw_rowhash")]
+    assert normalized(fact.select(kept).collect()) == normalized(whole.select(kept).collect())
+
+
 def test_load_without_records_gives_an_empty_fact(spark, sf001, tmp_path):
     Tables(spark, sf001).insight_records.limit(0).write.parquet(f"{tmp_path}/in/insight_records.parquet")
     fact = jobs.load_insights_fact(spark, f"{tmp_path}/in", out=f"{tmp_path}/out")

@@ -36,7 +36,7 @@ def test_fact_has_one_row_per_key_and_rerun_is_identical(spark, sf001, full_fact
 def test_incremental_load_equals_full_load(spark, sf001, full_fact, tmp_path):
     inc = jobs.incremental_insights_load(spark, sf001, out=str(tmp_path))
     assert _rows(inc, {"cidw_etlload_id", "cidw_rowhash"}) == _rows(full_fact, {"cidw_etlload_id", "cidw_rowhash"})
-    registry = spark.read.parquet(f"{tmp_path}/etl_processes")
+    registry = jobs.current_registry(spark, str(tmp_path), Tables(spark, sf001))[0]
     newest = Tables(spark, sf001).insight_records.agg(F.max("landed_at")).first()[0]
     mark = registry.filter(F.col("processname") == jobs.INSIGHTS_PROCESS).select("lastcompletiondttm").first()[0]
     assert mark == newest
@@ -103,9 +103,12 @@ def test_promotion_is_repeatable_and_rejects_repeated_names(spark, sf001, tmp_pa
     t = Tables(spark, sf001)
     twice = metadata.upsert(once, t.process_updates)
     assert normalized(once.collect()) == normalized(twice.collect())
+    params = []
     for _ in range(2):
         promoted = jobs.promote_process_metadata(spark, sf001, out=str(tmp_path))
+        params.append(normalized(jobs.current_registry(spark, str(tmp_path), t)[1].collect()))
     assert normalized(promoted.collect()) == normalized(once.collect())
+    assert params[0] == params[1] == normalized(meta_plans.replace_process_params(spark, sf001).collect())
     refreshed = jobs.refresh_process_watermarks(spark, sf001, out=str(tmp_path))  # of the promoted registry
     assert refreshed.count() == promoted.count() > t.etl_processes.count()
     doubled = t.process_updates.unionByName(t.process_updates.limit(1))

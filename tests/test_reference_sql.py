@@ -58,6 +58,10 @@ JOBS = {
     "refresh_process_watermarks": jobs.refresh_process_watermarks,
     "load_tracker_report": files.load_tracker_report,
     "feed_delivery_gaps": files.feed_delivery_gaps,
+    "audit_control_tables": files.audit_control_tables,
+    "process_outages": runs.process_outages,
+    "response_by_exposure": marketing.response_by_exposure,
+    "campaign_reach_growth": marketing.campaign_reach_growth,
 }
 
 

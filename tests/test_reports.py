@@ -91,7 +91,7 @@ def test_field_inventory_tells_types_apart(spark):
 
 
 def test_text_after_a_page_makes_it_unreadable(spark):
-    bodies = ['{"data":[]}', '{"data":[]} x', '{"data":[]}}', '{"data":[]},"a":{}', '{"data":"x"}', "5", None]
+    bodies = ['{"data":[]}', "{'data':[]}", """{"data":[{'ad_id':"1"}]}""", '{"data":[]} x', '{"data":[]}}', '{"data":[]},"a":{}', '{"data":"x"}', "5", None]
     parsed = parse_pages(spark.createDataFrame([(b,) for b in bodies], "body string")).select("body", "_reason").collect()
     found = {r[0]: r[1] for r in parsed}
     assert found.pop('{"data":[]}') is None

@@ -65,8 +65,7 @@ def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key:
     partition column must not be NULL.
     """
     schema = updates.schema
-    for name in unpublished_merges(spark, staging_root):
-        _publish(spark, f"{staging_root}/{name}", target, schema, partition_col)
+    finish_merges(spark, target, schema, partition_col, staging_root)
     if path_exists(spark, target):
         existing = spark.read.schema(schema).parquet(target)
         touched = updates.select(partition_col).distinct()
@@ -74,9 +73,20 @@ def upsert_partitions(spark: SparkSession, target: str, updates: DataFrame, key:
         merged = latest_per_key(current.unionByName(updates), key, order)
     else:
         merged = latest_per_key(updates, key, order)
+    replace_partitions(spark, target, merged, partition_col, staging_root)
+
+
+def finish_merges(spark: SparkSession, target: str, schema: T.StructType, partition_col: str, staging_root: str) -> None:
+    """Publish what a stopped run staged in full."""
+    for name in unpublished_merges(spark, staging_root):
+        _publish(spark, f"{staging_root}/{name}", target, schema, partition_col)
+
+
+def replace_partitions(spark: SparkSession, target: str, rows: DataFrame, partition_col: str, staging_root: str) -> None:
+    """Replace the partitions of `target` that `rows` holds; `rows` may be computed from `target` itself."""
     staging = f"{staging_root}/{uuid.uuid4().hex}"
-    write_table(merged, staging, partition_by=[partition_col])
-    _publish(spark, staging, target, schema, partition_col)
+    write_table(rows, staging, partition_by=[partition_col])
+    _publish(spark, staging, target, rows.schema, partition_col)
     remove_own_folder(spark, staging)
 
 

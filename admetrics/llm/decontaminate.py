@@ -21,6 +21,7 @@ from admetrics.llm import words
 
 PASSAGE = 64  # words; windows are twice as long, so each passage lies whole in one of them
 RANK = 256  # passages are decomposed in blocks of as many, so no passage gets lost in a space too small
+FEW_WORDS = 8
 ANSWER_WORDS = 8
 LEAST_WEIGHT = 0.1
 
@@ -140,12 +141,23 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _compare(passage: np.ndarray, window: np.ndarray, sure: float, likely: float) -> float:
-    """The share of the passage that the window has in order, or 0 if that is no leak."""
-    share = common_subsequence(passage, window) / len(passage)
-    if share >= sure:
-        return share
-    answer = passage[-ANSWER_WORDS:]
-    return share if share >= likely and common_subsequence(answer, window) >= sure * len(answer) else 0.0
+    """The share of the passage that the window has in order, or 0 if that is no leak.
+
+    The words have to lie within twice the passage's length. A passage of a few words counts only word for word.
+    """
+    size, best = len(passage), 0.0
+    if size <= FEW_WORDS:
+        runs = np.lib.stride_tricks.sliding_window_view(window, size) if len(window) >= size else window[:0, None]
+        return float((runs == passage).all(axis=1).any())
+    if common_subsequence(passage, window) < likely * size:
+        return 0.0
+    answer, step = passage[-ANSWER_WORDS:], size // 2
+    for start in range(0, max(1, len(window) - 2 * size + step), step):
+        part = window[start:start + 2 * size]
+        share = common_subsequence(passage, part) / size
+        if share >= sure or share >= likely and common_subsequence(answer, part) >= sure * len(answer):
+            best = max(best, share)
+    return best
 
 
 def _leaks(block: words.Block, reference: Reference, close: float, sure: float, likely: float) -> Iterator[tuple[int, int, float]]:
@@ -185,7 +197,8 @@ def find_leaks(docs: DataFrame, reference: Reference | None, close: float = 0.35
     """`docs` with the column `leaks`: (item_id, share) of every benchmark item that a row's text holds.
 
     A window is compared with passages whose latent cosine is at least `close`. It holds one if it
-    has `sure` of its words in order, or `likely` of them and its answer. Null and empty texts have
+    has `sure` of its words in order, or `likely` of them and its answer; items of up to 8 words must stand there word
+    for word. Null and empty texts have
     no leaks. Every row keeps its other columns; a column named `leaks` is replaced.
     """
     docs = docs.drop("leaks")

@@ -144,6 +144,29 @@ def test_decontamination_finds_passages_of_many_documents(spark, every):
     assert found == {i: [0] if i % every == 0 else [] for i in range(60)} | {100: [0, 1, 2]}
 
 
+def test_short_benchmark_items(spark):
+    pick = random.Random(12)
+    common = ["the", "of", "and", "to", "in", "a", "is", "that", "for", "it"]
+    prose = [" ".join(pick.choice(common) if pick.random() < 0.5 else f"w{pick.randrange(4000)}" for _ in range(300)) for _ in range(200)]
+    few = [" ".join(pick.sample(common, k)) for k in range(3, 9)]
+    items = few + [" ".join(f"w{pick.randrange(4000)}" if pick.random() < 0.6 else pick.choice(common) for _ in range(pick.randint(12, 40))) for _ in range(60)]
+    rows = [(i, text) for i, text in enumerate(prose)]
+    for k, item in enumerate(items):  # short items word for word, longer ones with a tenth of their words changed and one added
+        own = item.split()
+        if k >= len(few):
+            for at in pick.sample(range(len(own)), len(own) // 10):
+                own[at] = "changed"
+            own.insert(len(own) // 2, "added")
+        rows.append((1000 + k, " ".join([*prose[k].split()[:90], *own, *prose[k].split()[90:]])))
+    benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
+    docs = frame(spark, rows)
+    found = {(r["doc_id"], leak["item_id"]) for r in decontaminate.find_leaks(docs, decontaminate.learn_reference(docs, benchmark)).collect() for leak in r["leaks"]}
+    assert {(i, k) for i, k in found if k < len(few)} == {(i, k) for i, text in rows for k, item in enumerate(few) if f" {item} " in f" {text} "}
+    longer = {(i, k) for i, k in found if k >= len(few)}
+    planted = {(1000 + k, k) for k in range(len(few), len(items))}
+    assert longer <= planted and len(longer) >= 0.9 * len(planted)
+
+
 def test_longest_common_subsequence():
     pick = random.Random(2)
     for _ in range(50):

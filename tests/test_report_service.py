@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admetrics.plans import jobs, reports
-from admetrics.sources import sinks
+from admetrics.sources import service, sinks
 from admetrics.sources.tables import Tables
 from admetrics.streaming.reports import stream_service_reports
 from tests.compare import normalized
@@ -93,3 +93,25 @@ def test_a_stopped_replacement_is_finished(spark, smallest, tmp_path, monkeypatc
     days = Tables(spark, smallest).report_replies.agg(F.min("since"), F.max("until")).first()
     left = {f for f in files if not days[0] <= f.split(f"{jobs.PARTITION_COL}=")[1][:10] <= days[1]}
     assert left <= set(spark.read.parquet(f"{tmp_path}/out/fact").inputFiles())
+
+
+def test_the_service_reads_as_a_table(spark, smallest):
+    found = reports.read_insights(spark, smallest)
+    whole = reports.fetch_insights_api(spark, smallest)
+    fields = ["page_no", "record_index", "ad_id", "date_start", "age", "gender", "impressions", "actions"]
+    assert normalized(found.select("page_no", "record_index", "record.*").select(fields).collect()) == normalized(whole.select(fields).collect())
+
+
+def test_only_needed_reports_are_requested(spark, tmp_path):
+    _replies(spark, tmp_path, [*_request(1, "2024-01-01", "2024-01-07", (200, _page("a"))), *_request(2, "2024-01-08", "2024-01-10", (500, "{}"))])
+    slices = service.report_slices(["7", "8"], dt.date(2024, 1, 1), dt.date(2024, 1, 10))
+    assert slices[:2] == [("7", "2024-01-01", "2024-01-07"), ("7", "2024-01-08", "2024-01-10")] and len(slices) == 4
+    pages = service.read_service_reports(spark, "admetrics.sources.service:connect_recorded", slices, replies=f"{tmp_path}/report_replies.parquet")
+    assert pages.rdd.getNumPartitions() == 4
+    own = pages.where("account_id = '7'")
+    assert own.rdd.getNumPartitions() == 2
+    first = own.where("until < '2024-01-08'")
+    assert first.rdd.getNumPartitions() == 1 and [r["record"]["ad_id"] for r in service.report_records(first).collect()] == ["a"]
+    assert pages.where("account_id in ('9', '10')").count() == 0
+    with pytest.raises(Exception, match="no recorded reply is left"):
+        own.collect()

@@ -94,3 +94,14 @@ def micros_to_money(micros: str) -> Column:
 
 def normalized_event_type(col: Column) -> Column:
     return F.lower(F.trim(col))
+
+
+# First word of a variant's type, and the JSON type it was sent as; other types are numbers.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+
+def json_type(value: Column) -> Column:
+    """The JSON type of a variant: string, number, boolean, null, array or object."""
+    kind = F.regexp_extract(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(text) for pair in JSON_TYPES.items() for text in pair])
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

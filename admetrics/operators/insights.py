@@ -192,13 +192,28 @@ def event_arrival_lateness(events: DataFrame) -> DataFrame:
 
 def insights_events_reconciliation(fact: DataFrame, events: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Reported versus event-derived impressions and spend per ad and day, flagging gaps."""
-    reported = fact.groupBy("ad_id", F.to_date("report_start_dt").alias("day")).agg(
+    return compare_ad_days(reported_days(fact), delivered_days(events), tolerance)
+
+
+def reported_days(fact: DataFrame) -> DataFrame:
+    """(ad_id, day, impressions, spend) of every fact row."""
+    return fact.select("ad_id", F.to_date("report_start_dt").alias("day"), "impressions", "spend")
+
+
+def delivered_days(events: DataFrame) -> DataFrame:
+    """(ad_id, day, cost_micros) of every impression, repeated events once."""
+    return unique_events(events).filter(normalized_event_type(F.col("event_type")) == "impression").select(
+        "ad_id", F.to_date("event_ts").alias("day"), "cost_micros")
+
+
+def compare_ad_days(reports: DataFrame, impressions: DataFrame, tolerance: float = 0.02) -> DataFrame:
+    """Totals of both sides per ad and day; flag 1 where one is missing or impressions differ by more than `tolerance`."""
+    reported = reports.groupBy("ad_id", "day").agg(
         F.sum("impressions").cast("bigint").alias("reported_impressions"),
         F.sum("spend").cast("decimal(28,2)").alias("reported_spend"),
         F.lit(True).alias("_r"),
     )
-    imps = unique_events(events).filter(normalized_event_type(F.col("event_type")) == "impression")
-    observed = imps.groupBy("ad_id", F.to_date("event_ts").alias("day")).agg(
+    observed = impressions.groupBy("ad_id", "day").agg(
         F.count(F.lit(1)).alias("event_impressions"),
         (F.sum("cost_micros").cast("decimal(38,0)") / F.lit(1_000_000).cast("decimal(38,0)"))
         .cast("decimal(28,6)").alias("event_spend"),

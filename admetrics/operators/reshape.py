@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from admetrics.functions.scalars import actions_map, first_value, last_action_value
+from admetrics.functions.scalars import actions_map, first_value, json_type, last_action_value
 from admetrics.schemas import ACTION_ELEMENT, ACTION_LISTS, EXTRACT_COLUMNS, PIVOTED_ACTIONS
 
 
@@ -184,6 +184,52 @@ def flatten_nested(df: DataFrame, max_items: int | None = None, sep: str = "_")
     return df.select(*out)
 
 
+def nesting_depth(json: Column) -> Column:
+    """How many arrays and objects of a JSON text lie within one another at most."""
+    outside_texts = F.regexp_replace(F.regexp_replace(json, r"\\.", ""), '"[^"]*"', "")
+    brackets = F.split(F.regexp_replace(outside_texts, r"[^\[\]{}]", ""), "")
+
+    def count(found: Column, bracket: Column) -> Column:
+        level = found["level"] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.struct(level.alias("level"), F.greatest(found["deepest"], level).alias("deepest"))
+
+    return F.aggregate(brackets, F.struct(F.lit(0).alias("level"), F.lit(0).alias("deepest")), count)["deepest"]
+
+
+def _members(place: Column) -> Column:
+    """What the array or object at `place` holds, each with its path; `place` itself if it holds nothing."""
+    path, value = place["path"], place["value"]
+
+    def field(entry: Column) -> Column:
+        key = F.when(entry["key"].rlike("^[A-Za-z0-9_]+$"), entry["key"]).otherwise(
+            F.concat(F.lit('"'), F.regexp_replace(entry["key"], r'(["\\])', r"\\$1"), F.lit('"')))
+        return F.struct(F.concat(path, F.lit("."), key).alias("path"), entry["value"].alias("value"))
+
+    def element(item: Column, at: Column) -> Column:
+        return F.struct(F.concat(path, F.lit("["), at.cast("string"), F.lit("]")).alias("path"), item.alias("value"))
+
+    fields = F.transform(F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")), field)
+    held = F.coalesce(fields, F.transform(F.try_variant_get(value, "$", "array<variant>"), element))
+    return F.when(F.size(held) > 0, held).otherwise(F.array(place))
+
+
+def flatten_values(df: DataFrame, column: str, keep: list[str]) -> DataFrame:
+    """Every single value of a variant column, of whatever shape: (`keep`, path, json_type, value as text).
+
+    Paths read `$.actions[0].value`; a name with other characters than letters, digits and underscores is quoted.
+    Empty arrays and objects are values too (`[]`, `{}`), a JSON null has no text, and a SQL NULL gives no row.
+    One aggregate measures how deeply the column is nested, then a single projection opens that many levels.
+    """
+    rows = df.where(F.col(column).isNotNull())
+    levels = rows.agg(F.max(nesting_depth(F.to_json(column)))).first()[0] or 0
+    places = rows.select(*keep, F.array(F.struct(F.lit("$").alias("path"), F.col(column).alias("value"))).alias("_places"))
+    for _ in range(levels):
+        places = places.withColumn("_places", F.flatten(F.transform("_places", _members)))
+    kind = json_type(F.col("_value"))
+    text = F.when(kind.isin("array", "object"), F.to_json("_value")).otherwise(F.try_variant_get("_value", "$", "string"))
+    return places.select(*keep, F.inline("_places").alias("path", "_value")).select(*keep, "path", kind.alias("json_type"), text.alias("value"))
+
+
 def append_extracts(*dfs: DataFrame) -> DataFrame:
     """Append extracts by column name, keeping duplicates; missing columns become NULL."""
     result = dfs[0]

@@ -11,7 +11,7 @@ from admetrics.operators import reshape
 from admetrics.operators.validate import split_load_errors as _split_errors
 from admetrics.schemas import EXTRACT_COLUMNS
 from admetrics.session import run_folder
-from admetrics.sources.pages import field_inventory, page_records, parse_pages, quarantined_pages
+from admetrics.sources.pages import field_inventory, page_records, parse_pages, quarantined_pages, raw_records
 from admetrics.sources.tables import Tables
 
 # Action types given their own columns by `pivot_actions`.
@@ -99,6 +99,13 @@ def report_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_inventory(parsed.where(F.col("_reason").isNull()))
 
 
+def report_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every single value of every record that landed pages hold, by its path, whether a schema declares it or not."""
+    parsed = parsed_pages(spark, data_dir)
+    records = raw_records(parsed.where(F.col("_reason").isNull()), ["page_file"])
+    return reshape.flatten_values(records, "record", ["page_file", "record_index"])
+
+
 def preview_extract(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First `n` extract rows in a fixed order (a top-n, never a full sort)."""
     extract = reshape.flatten_records(Tables(spark, data_dir).insight_records)

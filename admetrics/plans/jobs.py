@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from admetrics.functions.scalars import ts
 from admetrics.operators import fact as fact_ops
 from admetrics.operators import metadata, records, reshape, runs
-from admetrics.operators.layout import rewrite_table, store_table
+from admetrics.operators.insights import compare_ad_days, delivered_days, reported_days
+from admetrics.operators.layout import file_ranges, interleave, rewrite_table, store_keyed_table, store_table
 from admetrics.operators.validate import is_valid_record, split_load_errors
+from admetrics.plans.marketing import single_day_fact
 from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, LANDING_ORDER, RECORD_KEY
 from admetrics.session import run_folder
 from admetrics.sources import sinks
@@ -214,6 +216,13 @@ def stage_extract_files(spark: SparkSession, data_dir: str, target: str | None =
     return sinks.file_manifest(spark, folder, EXTRACT_COLUMNS)
 
 
+def _database(spark: SparkSession, folder: str) -> str:
+    """The catalog's database for the tables that a run keeps in `folder`."""
+    database = "layout_" + folder.rsplit("/", 1)[-1].replace("-", "_").lower()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/db'")
+    return database
+
+
 def rewrite_table_layout(spark: SparkSession, data_dir: str, out: str | None = None,
                          table: str = "etl_executions", runs_: int = 1) -> DataFrame:
     """Store the execution log as a table, then rewrite it partitioned by start date and sorted.
@@ -223,9 +232,7 @@ def rewrite_table_layout(spark: SparkSession, data_dir: str, out: str | None = N
     original table is untouched.
     """
     folder = _folder(spark, out, "rewrite_table_layout")
-    database = "layout_" + folder.rsplit("/", 1)[-1].replace("-", "_").lower()
-    name = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}/db'")
+    name = f"{_database(spark, folder)}.{table}"
     store_table(spark, Tables(spark, data_dir).etl_executions, name, f"{folder}/original")
     for i in range(runs_):
         rewrite_table(spark, name, f"{folder}/layout_v{i + 1}",
@@ -236,6 +243,32 @@ def rewrite_table_layout(spark: SparkSession, data_dir: str, out: str | None = N
         "cidw_batch_id", "start_date")
 
 
+def interleave_delivery_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store delivery events so that a filter on the campaign and one on the time both read few files.
+
+    Returns each file's range of both columns.
+    """
+    path, columns = f"{_folder(spark, out, 'interleave_delivery_events')}/ad_events", ["campaign_id", "event_ts"]
+    sinks.write_table(interleave(Tables(spark, data_dir).ad_events, columns), path)
+    return file_ranges(spark.read.parquet(path), columns)
+
+
+def reconcile_stored_days(spark: SparkSession, data_dir: str, out: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Reported against delivered impressions and spend per ad and day, from two tables distributed by ad and day.
+
+    Once stored, both sides are summed and joined where they lie, however often the comparison is repeated.
+    By default there are as many buckets as the session has shuffle partitions.
+    """
+    folder, key = _folder(spark, out, "reconcile_stored_days"), ["ad_id", "day"]
+    database = _database(spark, folder)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sides = {"reported_days": reported_days(single_day_fact(spark, data_dir)),
+             "delivered_days": delivered_days(Tables(spark, data_dir).ad_events)}
+    for name, rows in sides.items():
+        store_keyed_table(spark, rows, f"{database}.{name}", f"{folder}/{name}", key, buckets)
+    return compare_ad_days(*[spark.table(f"{database}.{name}") for name in sides])
+
+
 def current_registry(spark: SparkSession, folder: str, landed: Tables) -> tuple[DataFrame, DataFrame, int]:
     """(processes, parameters, version) of the newest registry stored in `folder`; at first those that landed.
 

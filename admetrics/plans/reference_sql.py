@@ -862,3 +862,35 @@ SELECT campaign_id, day, viewers, coalesce(new_viewers, 0) AS new_viewers,
        CAST(CAST((micros + 5000) // 10000 AS DECIMAL(18, 2)) * 0.01 AS DECIMAL(18, 2)) AS spend
 FROM days LEFT JOIN starts USING (campaign_id, day)
 """
+
+INSIGHTS_EVENTS_RECONCILIATION_SQL = f"""
+WITH {_FACT_CTE}, {_EVENTS_CTE}, reported AS (
+  SELECT ad_id, CAST(report_start_dt AS DATE) AS day, CAST(sum(impressions) AS BIGINT) AS reported_impressions,
+         CAST(sum(spend) AS DECIMAL(28, 2)) AS reported_spend, true AS was_reported
+  FROM day_fact GROUP BY ALL
+), delivered AS (
+  SELECT ad_id, CAST(event_ts AS DATE) AS day, count(*) AS event_impressions,
+         CAST(CAST(sum(cost_micros) AS DECIMAL(28, 0)) * 0.000001 AS DECIMAL(28, 6)) AS event_spend, true AS was_delivered
+  FROM once WHERE kind = 'impression' GROUP BY ALL
+)
+SELECT coalesce(r.ad_id, d.ad_id) AS ad_id, coalesce(r.day, d.day) AS day, reported_impressions, event_impressions, reported_spend,
+       event_spend, CASE WHEN was_reported IS NULL OR was_delivered IS NULL
+           OR abs(reported_impressions - event_impressions) * 50 > greatest(reported_impressions, event_impressions) THEN 1 ELSE 0 END AS flag
+FROM reported r FULL JOIN delivered d ON r.ad_id = d.ad_id AND r.day = d.day
+"""
+RECONCILE_STORED_DAYS_SQL = INSIGHTS_EVENTS_RECONCILIATION_SQL
+
+# json_tree visits every value; those without members are the single ones.
+REPORT_VALUES_SQL = """
+WITH pages AS (
+  SELECT page_file, any_value(body)::JSON AS body FROM report_pages WHERE json_valid(body) GROUP BY page_file
+), records AS (
+  SELECT page_file, unnest(json_extract(body, '$.data[*]')) AS record, generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS record_index
+  FROM pages WHERE json_type(body, '$.data') = 'ARRAY'
+)
+SELECT page_file, CAST(record_index AS INTEGER) AS record_index, fullkey AS path,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+                 WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       CASE WHEN type IN ('OBJECT', 'ARRAY') THEN CAST(value AS VARCHAR) ELSE atom ->> '$' END AS value
+FROM records, json_tree(record) WHERE type NOT IN ('OBJECT', 'ARRAY') OR CAST(value AS VARCHAR) IN ('{}', '[]')
+"""

@@ -62,6 +62,9 @@ JOBS = {
     "process_outages": runs.process_outages,
     "response_by_exposure": marketing.response_by_exposure,
     "campaign_reach_growth": marketing.campaign_reach_growth,
+    "insights_events_reconciliation": marketing.insights_events_reconciliation,
+    "reconcile_stored_days": jobs.reconcile_stored_days,
+    "report_values": extract.report_values,
 }
 
 

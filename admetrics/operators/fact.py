@@ -88,8 +88,15 @@ def to_fact(records: DataFrame, load_id: int | Column = 1, load_time: str | Colu
             source_system: str = DEFAULT_SOURCE_SYSTEM, data_breakdown: str = DEFAULT_BREAKDOWN,
             is_test: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Type already-validated records into the 46 fact columns (`keep` input columns go in front)."""
+    extract = records.select("file_name", *(keep or []), *extract_columns(records))
+    return type_extract(extract, load_id, load_time, source_system, data_breakdown, is_test, keep)
+
+
+def type_extract(extract: DataFrame, load_id: int | Column = 1, load_time: str | Column = DEFAULT_LOAD_TIME,
+                 source_system: str = DEFAULT_SOURCE_SYSTEM, data_breakdown: str = DEFAULT_BREAKDOWN,
+                 is_test: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Type extract rows with their `file_name` into the 46 fact columns; a value that breaks its rule may become NULL."""
     keep = keep or []
-    extract = records.select("file_name", *keep, *extract_columns(records))
     typed = extract.select(
         "file_name", *keep,
         *typed_fact_columns(extract),

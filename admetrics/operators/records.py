@@ -65,11 +65,15 @@ def restated_insights(records: DataFrame) -> DataFrame:
 
 def track_load(records: DataFrame, max_error_rate: float = 0.05) -> DataFrame:
     """Per landed file: processed, loaded and rejected records, unique keys loaded, bad-file flag."""
-    valid = is_valid_record(records)
-    per_file = records.groupBy("file_name").agg(
+    return track_files(records.select("file_name", *RECORD_KEY, is_valid_record(records).alias("_valid")), RECORD_KEY, max_error_rate)
+
+
+def track_files(checked: DataFrame, key: list[str], max_error_rate: float = 0.05) -> DataFrame:
+    """The tracker's row per file, from records whose column `_valid` tells whether they passed all checks."""
+    per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("noofprocessedrecs"),
-        F.count_if(~valid).alias("nooferrorrecs"),
-        F.count_distinct(F.when(valid, F.struct(*RECORD_KEY))).alias("noofuniquekeys"),
+        F.count_if(~F.col("_valid")).alias("nooferrorrecs"),
+        F.count_distinct(F.when(F.col("_valid"), F.struct(*key))).alias("noofuniquekeys"),
     )
     bad = (F.col("nooferrorrecs") / F.col("noofprocessedrecs")) > F.lit(max_error_rate)
     return per_file.select(

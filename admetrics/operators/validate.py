@@ -37,8 +37,13 @@ def _rule(value: Column, fact_type: str) -> tuple[Column, str, str]:
 
 def error_array(df: DataFrame) -> Column:
     """Array of error structs (column_name, raw_value, errorcode, errorreason); empty when valid."""
+    return value_errors([value for _, value in extract_exprs(df)])
+
+
+def value_errors(values: list[Column]) -> Column:
+    """The error array of a record from its extract values, given in extract order."""
     checks = []
-    for (_, value), (_, fact_name, fact_type) in zip(extract_exprs(df), EXTRACT_TO_FACT):
+    for value, (_, fact_name, fact_type) in zip(values, EXTRACT_TO_FACT):
         passes, code, reason = _rule(value, fact_type)
         checks.append(
             F.when(

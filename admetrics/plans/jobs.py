@@ -18,7 +18,7 @@ from admetrics.operators import fact as fact_ops
 from admetrics.operators import metadata, records, reshape, runs
 from admetrics.operators.insights import compare_ad_days, delivered_days, reported_days
 from admetrics.operators.layout import file_ranges, interleave, rewrite_table, store_keyed_table, store_table
-from admetrics.operators.validate import is_valid_record, split_load_errors
+from admetrics.operators.validate import is_valid_record, value_errors
 from admetrics.plans.marketing import single_day_fact
 from admetrics.schemas import EXTRACT_COLUMNS, FACT_COLUMNS, FACT_KEY, FACT_SCHEMA, LANDING_ORDER, RECORD_KEY
 from admetrics.session import run_folder
@@ -51,6 +51,15 @@ def stored_fact_rows(records_df: DataFrame, load_id=1, load_time=LOAD_TIME) -> D
     return typed.withColumn(PARTITION_COL, partition_date())
 
 
+def checked_fact_rows(records_df: DataFrame, load_id=1, load_time=LOAD_TIME) -> DataFrame:
+    """Every record in the fact's types with its landing order and its field errors; values in error may be NULL."""
+    extract = records_df.select("file_name", F.col("landed_at").alias("_landed_at"), F.col("record_pos").alias("_record_pos"),
+                                *reshape.extract_columns(records_df))
+    # plain columns: each value is looked up in its record once, not once per rule
+    checked = extract.withColumn("_errors", value_errors([F.col(f"`{name}`") for name in EXTRACT_COLUMNS]))
+    return fact_ops.type_extract(checked, load_id=load_id, load_time=load_time, keep=[*ORDER_COLS, "_errors"])
+
+
 def partition_date() -> Column:
     """The partition of a fact row: its report's first day."""
     return F.coalesce(F.to_date("report_start_dt"), F.lit(NO_DATE).cast("date"))
@@ -65,18 +74,24 @@ def load_insights_fact(spark: SparkSession, data_dir: str, out: str | None = Non
                        load_time: str = LOAD_TIME) -> DataFrame:
     """Validate, deduplicate, type and audit every landed record; write the fact table.
 
+    Records are read, checked and typed once; all outputs come from that copy, which is removed at the end.
     Side outputs under `out`: rejected fields (`load_errors`) and one load-tracker
     row per landed file (`load_tracker`). Re-running with the same load id
     rewrites the same rows.
     """
     folder = _folder(spark, out, "load_insights_fact")
-    recs = Tables(spark, data_dir).insight_records
-    split_load_errors(recs).write.mode("overwrite").parquet(f"{folder}/load_errors")
-    tracker = records.track_load(recs).select(
+    checked_path = f"{folder}/checked-{uuid.uuid4().hex}"
+    checked_fact_rows(Tables(spark, data_dir).insight_records, load_id, load_time).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    located = checked.withColumnsRenamed({"cidw_extractfilename": "file_name", "_record_pos": "record_pos"})
+    located.select("file_name", "record_pos", F.inline("_errors")).write.mode("overwrite").parquet(f"{folder}/load_errors")
+    tracker = records.track_files(located.withColumn("_valid", F.size("_errors") == 0), FACT_KEY).select(
         F.lit(load_id).cast("bigint").alias("cidw_etlload_id"), "*", ts(load_time).alias("cidw_load_dttm"))
     tracker.write.mode("overwrite").parquet(f"{folder}/load_tracker")
-    sinks.write_table(stored_fact_rows(recs, load_id, load_time), f"{folder}/fact",
+    current = fact_ops.latest_per_key(checked.where(F.size("_errors") == 0).drop("_errors"), FACT_KEY, STORED_ORDER)
+    sinks.write_table(current.withColumn(PARTITION_COL, partition_date()), f"{folder}/fact",
                       partition_by=[PARTITION_COL], sort_by=["account_id", "ad_id"])
+    sinks.remove_own_folder(spark, checked_path)
     return read_fact(spark, f"{folder}/fact")
 
 

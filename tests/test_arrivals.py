@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from admetrics.operators import layout
-from admetrics.plans import jobs
-from admetrics.schemas import FACT_KEY
+from admetrics.operators.fact import build_fact
+from admetrics.plans import extract, jobs
+from admetrics.schemas import FACT_COLUMNS, FACT_KEY
 from admetrics.sources import sinks
 from admetrics.sources.tables import Tables
 from admetrics.streaming import delivery
@@ -163,3 +164,15 @@ def test_a_failed_swap_leaves_the_table(spark, tmp_path, monkeypatch):
         with pytest.raises(RuntimeError):
             layout.rewrite_table(spark, name, str(tmp_path / "b"))
     assert spark.table(name).count() == 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_a_load_stores_errors_and_tracker_beside_the_fact(spark, request, which, tmp_path):
+    data_dir, out = request.getfixturevalue(which), str(tmp_path / "load")
+    fact = jobs.load_insights_fact(spark, data_dir, out)
+    recs = Tables(spark, data_dir).insight_records
+    assert normalized(fact.select(FACT_COLUMNS).collect()) == normalized(build_fact(recs).select(FACT_COLUMNS).collect())
+    errors, tracker = extract.split_load_errors(spark, data_dir), extract.track_load(spark, data_dir)
+    assert normalized(spark.read.parquet(f"{out}/load_errors").select(errors.columns).collect()) == normalized(errors.collect())
+    assert normalized(spark.read.parquet(f"{out}/load_tracker").select(tracker.columns).collect()) == normalized(tracker.collect())
+    assert sorted(p.name for p in (tmp_path / "load").iterdir()) == ["fact", "load_errors", "load_tracker"]

@@ -15,7 +15,8 @@ def components(edges: DataFrame, name: str) -> DataFrame:
     travel twice as far every time. Every step ends in a stored table.
     """
     spark = edges.sparkSession
-    both = stored(spark, edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{name}_edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(spark, edges.select(F.inline(ways)).distinct(), f"{name}_edges")  # computes `edges` once
     labels = stored(spark, both.groupBy("a").agg(F.min("b").alias("least")).select(
         F.col("a").alias("node"), F.least("a", "least").alias("component")), f"{name}_labels")
     while True:

@@ -1,10 +1,10 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams, without missing a pair.
 
 Two sets that are similar enough share a token among the first few of each, under any order of all
-tokens. Documents are therefore joined on those few tokens of an order that puts rare ones first,
-and a pair must share such tokens under two more orders before it is looked at closer. Candidate
-pairs are gathered into groups, each document travels to its group once, and the whole sets are
-compared there. Tokens with many documents, as in large families of copies, never give pairs: their
+tokens. Documents are therefore joined on those few tokens of an order that puts rare ones first. Of
+each pair, the beginnings of both sets under a second order show how many tokens only one of them has
+at least, which rules out nearly all unrelated pairs. The others are gathered into groups, each document
+travels to its group once, and the whole sets are compared there. Tokens with many documents, as in large families of copies, never give pairs: their
 documents form one group, which is compared in tiles of bounded size, at first only with a leading part.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,8 +22,9 @@ from admetrics.llm import words
 from admetrics.llm.graph import components
 from admetrics.llm.tables import settled, stored
 
-FREQUENT_TOKENS = 1 << 19  # only the order of tokens depends on it, not the result
-HOT_TOKEN = 64  # sets of the counted eighth; these tokens are never gathered in one task
+COUNTERS = 1 << 22  # only the order of tokens depends on it, not the result
+COUNTED_TOGETHER = 1 << 12
+HOT_TOKEN = 512  # documents; these tokens are never gathered in one task
 PAIRED_DOCUMENTS = 64
 TILE = 1024
 BROADCAST_ROWS = 1 << 20  # of a few numbers each
@@ -49,44 +50,50 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(words.mix(np.array([total]))[0] >> np.uint64(1))
 
 
-def frequent_tokens(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that many documents share, ascending, and how common each one is.
+def token_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """How common tokens are, counted over all texts: a token's first bits name its counter.
 
-    One distinct set in eight, chosen by its hash, is counted. This only decides in which order
-    tokens are looked at: any order finds the same pairs, and a better one finds them faster.
+    Rare tokens share counters, which all hold about as much from them; that much is taken off. Tokens of many
+    documents stand out. This only decides in which order tokens are looked at: any order finds the same pairs,
+    and a better one finds them faster.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            chosen = {n: s for s in _sets(batch.column(0), size) for n in [_set_id(s)] if n >= 0 and n % 8 == 0}
-            tokens, n = np.unique(np.concatenate([np.empty(0, np.uint64), *chosen.values()]), return_counts=True)
-            yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(n, pa.int64())], names=["token", "n"])
-
-    sums = docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counts = stored(docs.sparkSession, sums.where("n > 1"), "frequent_tokens")
-    found = counts.count()
-    if found > FREQUENT_TOKENS:
-        least = counts.agg(F.percentile_approx("n", 1 - FREQUENT_TOKENS / found, 10_000)).first()[0]
-        counts = counts.where(F.col("n") > least)
-    rows = counts.toPandas()
-    tokens, n = rows["token"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(tokens)
-    return tokens[order], n[order]
-
-
-def _prefixes(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> list[np.ndarray]:
-    """The tokens that come first under three orders; one of each must be shared by similar sets.
-
-    The lowest bit of the first order's tokens tells whether very many documents have them.
-    """
-    length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1
-    level = np.zeros(len(tokens), np.int64)
-    if len(frequent[0]):
-        at = np.minimum(np.searchsorted(frequent[0], tokens), len(frequent[0]) - 1)
-        level = np.where(frequent[0][at] == tokens, frequent[1][at], 0)
-    first, *others = (np.lexsort((words.mix(tokens, seed), level))[:length] for seed in (1, 2, 3))
-    hot = (level[first] >= HOT_TOKEN).astype(np.uint64)
-    return [tokens[first] >> np.uint64(1) << np.uint64(1) | hot, *(tokens[order] for order in others)]
+            tokens = np.concatenate([np.empty(0, np.uint64), *_sets(batch.column(0).unique(), size)])
+            total += np.bincount(_counter(tokens), minlength=COUNTERS)
+        parts = total.reshape(-1, COUNTED_TOGETHER)
+        packed = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in parts]
+        yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, f"u{len(c) // COUNTED_TOGETHER}").astype(np.int64) for c in rows["counts"].to_pylist())
+        return pa.table({"part": rows["part"][:1], "counts": pa.array([total.astype(np.uint32).tobytes()], pa.binary())})
+
+    kind = "part int, counts binary"
+    sums = docs.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind)
+    counts = np.zeros((COUNTERS // COUNTED_TOGETHER, COUNTED_TOGETHER), np.int64)
+    for part, own in sums.collect():  # COUNTERS numbers, however many texts there are
+        counts[part] = np.frombuffer(own, np.uint32)
+    return np.maximum(counts.ravel() - int(np.median(counts)), 0).astype(np.uint32)
+
+
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
+
+
+def _rarest(tokens: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """The `length` tokens that come first if rare ones do. The lowest bit tells whether very many documents have them."""
+    level = counts[_counter(tokens)]
+    first = np.lexsort((words.mix(tokens, 1), level))[:length]
+    return tokens[first] >> np.uint64(1) << np.uint64(1) | (level[first] >= HOT_TOKEN).astype(np.uint64)
+
+
+def _lowest(tokens: np.ndarray, length: int) -> np.ndarray:
+    """The `length` lowest of a set's short hashes, ascending; if these are all, the highest possible number follows."""
+    hashes = np.unique(words.mix(tokens, 2) >> np.uint64(33))
+    return hashes[:length] if len(hashes) > length else np.append(hashes, np.uint64(2**31 - 1))
 
 
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
@@ -95,36 +102,42 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
 
 
 def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, node, size, first, second, third): each document's set id and its tokens that come first.
+    """(doc_id, node, size, first, lowest): each document's set id, its rarest tokens and its lowest short hashes.
 
-    Of the second and third order only half of each token is kept: they rule pairs out, and never by mistake.
     Documents with equal sets have the same node; within a batch only one of them carries tokens, and
     never a row without a doc_id, as that has no links.
     """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_tokens(docs, size))  # at most FREQUENT_TOKENS
+    counts = docs.sparkSession.sparkContext.broadcast(token_counts(docs, size))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = [np.empty(0, np.uint64)] * 3
+        none = np.empty(0, np.uint64)
         for batch in batches:
-            nodes, sizes, first, seen = [], [], [], set()
+            nodes, sizes, first, lowest, seen = [], [], [], [], set()
             for tokens, linked in zip(_sets(batch.column(1), size), batch.column(0).is_valid().to_pylist()):
                 node = _set_id(tokens)
-                if linked and node >= 0 and node not in seen:
-                    first.append(_prefixes(tokens, frequent.value, percent))
+                new = linked and node >= 0 and node not in seen
+                length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1  # similar sets share one of so many
+                first.append(_rarest(tokens, counts.value, length) if new else none)
+                lowest.append(_lowest(tokens, 2 * length) if new else none)
+                if new:
                     seen.add(node)
-                else:
-                    first.append(none)
                 nodes.append(node)
                 sizes.append(len(tokens))
-            one, two, three = zip(*first) if first else ((), (), ())
-            short = [[(t >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in order] for order in (two, three)]
             yield pa.record_batch([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                   _lists([t.view(np.int64) for t in one], np.int64),
-                                   *[_lists(s, np.int32) for s in short]],
-                                  names=["doc_id", "node", "size", "first", "second", "third"])
+                                   _lists([t.view(np.int64) for t in first], np.int64), _lists(lowest, np.int32)],
+                                  names=["doc_id", "node", "size", "first", "lowest"])
+
+    return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, node long, size long, first array<long>, lowest array<int>")
 
-    return docs.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, node long, size long, first array<long>, second array<int>, third array<int>")
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sets of `size_a` and `size_b` tokens can be similar, by their lowest short hashes `low_a` and `low_b`.
+
+    Below the end of both lists, a hash in one list only belongs to a token that the other set lacks.
+    """
+    end = F.least(F.element_at("low_a", -1), F.element_at("low_b", -1))
+    apart = [F.size(F.filter(F.array_except(own, other), lambda x: x < end)) for own, other in (("low_a", "low_b"), ("low_b", "low_a"))]
+    return (100 + percent) * (apart[0] + apart[1]) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
 
 
 def candidate_edges(profiles: DataFrame, percent: int) -> DataFrame:
@@ -145,10 +158,9 @@ def candidate_edges(profiles: DataFrame, percent: int) -> DataFrame:
     pairs = stored(spark, few.join(other, "token").where(near).select(F.col("node").alias("a"), "b").distinct(), "token_pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     carriers = stored(spark, known.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(paired, "node"), "paired_sets")
-    orders = stored(spark, known.select("doc_id", "node", "second", "third").join(_narrow(carriers), ["doc_id", "node"], "left_semi"), "other_orders")
-    left = orders.select(F.col("node").alias("a"), F.col("second").alias("a2"), F.col("third").alias("a3"))
-    right = orders.select(F.col("node").alias("b"), F.col("second").alias("b2"), F.col("third").alias("b3"))
-    passed = pairs.join(left, "a").join(right, "b").where(F.arrays_overlap("a2", "b2") & F.arrays_overlap("a3", "b3"))
+    hashes = stored(spark, known.select("doc_id", "node", "size", "lowest").join(_narrow(carriers), ["doc_id", "node"], "left_semi"), "lowest_hashes")
+    left, right = [hashes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("lowest").alias(f"low_{side}")) for side in "ab"]
+    passed = pairs.join(left, "a").join(right, "b").where(_may_be_similar(percent))
     many = shared.where((F.col("n") > PAIRED_DOCUMENTS) & (F.col("node") != F.col("hub")))
     wide = gathered.unionByName(many.select(F.col("hub").alias("a"), F.col("node").alias("b"))).distinct()
     return passed.select("a", "b").unionByName(wide)

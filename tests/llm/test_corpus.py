@@ -78,6 +78,20 @@ def test_best_fit_decreasing_takes_the_tightest_window():
     assert sorted(100 - sum(lengths[i] for i in w) for w in windows) == sorted(rooms)
 
 
+def test_texts_with_half_of_their_words_in_common_are_no_candidates(spark):
+    shared = [prose(k, 100) for k in range(31)]
+    rows = [(k, f"{shared[k]} {shared[k + 1]}") for k in range(30)]  # made-up chain: each text shares half with the next
+    near = [(100, rows[0][1] + " end")]
+    edges = similar.candidate_edges(similar.set_profiles(frame(spark, rows + near), 4, 85), 85)
+    assert edges.count() == 1
+
+
+def test_common_tokens_are_counted_over_all_texts(spark):
+    rows = [(k, f"{prose(k, 30)} every text ends so") for k in range(40)] + ODD
+    assert similar.token_counts(frame(spark, rows).repartition(3), 4).max() >= 40
+    assert similar.token_counts(frame(spark, []), 4).max() == 0
+
+
 @pytest.mark.parametrize("tile", [similar.TILE, 10])
 def test_similar_documents_agree_with_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(similar, "TILE", tile)  # small tiles: the family spans many

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pickle
 
 import pytest
 from pyspark.sql import functions as F
 
 from admetrics.plans import jobs, reports
 from admetrics.sources import service, sinks
+from admetrics.sources.reports import read_report
 from admetrics.sources.tables import Tables
 from admetrics.streaming.reports import stream_service_reports
 from tests.compare import normalized
@@ -115,3 +117,17 @@ def test_only_needed_reports_are_requested(spark, tmp_path):
     assert pages.where("account_id in ('9', '10')").count() == 0
     with pytest.raises(Exception, match="no recorded reply is left"):
         own.collect()
+
+
+def test_a_task_gets_and_searches_only_its_own_reports(spark, tmp_path):
+    slices = [(f"{account}", "2024-01-01", "2024-01-07") for account in range(200)]
+    reader = service.ServiceReports({"connect": "own:connect", "slices": json.dumps(slices)}).reader(None)
+    assert len(reader.partitions()) == 200 and len(pickle.dumps(reader)) < 500
+    bodies = {"submit": "{}", "status": '{"async_status": "Job Completed"}', "page": '{"data": [], "own": %s}'}  # made-up replies
+    rows = [(3 * i + k, *s, call, None, 200, body.replace("%s", s[0])) for i, s in enumerate(slices) for k, (call, body) in enumerate(bodies.items())]
+    replies = spark.createDataFrame(rows, "reply_id long, account_id string, since string, until string, call string, after_cursor string, http_status int, body string")
+    service.store_replies(replies, str(tmp_path), 20)
+    assert max(r["count"] for r in spark.read.parquet(str(tmp_path)).groupBy("group").count().collect()) < 100
+    for own in slices[::50]:
+        send = service.connect_recorded(*own, {"replies": str(tmp_path), "groups": "20"})
+        assert list(read_report(send)) == [bodies["page"].replace("%s", own[0])]

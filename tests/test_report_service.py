@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from admetrics.plans import jobs, reports
+from admetrics.session import rows_per_batch
 from admetrics.sources import service, sinks
 from admetrics.sources.reports import read_report
 from admetrics.sources.tables import Tables
@@ -131,3 +132,15 @@ def test_a_task_gets_and_searches_only_its_own_reports(spark, tmp_path):
     for own in slices[::50]:
         send = service.connect_recorded(*own, {"replies": str(tmp_path), "groups": "20"})
         assert list(read_report(send)) == [bodies["page"].replace("%s", own[0])]
+
+
+def test_large_rows_reach_python_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    def sizes(replies):
+        return replies.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n long")
+
+    monkeypatch.setattr(reports, "fetch_recorded_reports", sizes)
+    monkeypatch.setattr(reports, "FETCHED_SCHEMA", "n long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    _replies(spark, tmp_path, [(1, "7", "2024-01-01", "2024-01-07", "page", None, 200, "{}")] * 300)
+    assert max(r["n"] for r in reports._land_pages(spark, str(tmp_path), f"{tmp_path}/out").collect()) <= 64
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before

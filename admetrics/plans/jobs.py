@@ -218,7 +218,7 @@ def extract_insights_csv(spark: SparkSession, data_dir: str, out: str | None = N
     target = f"{folder}/{prefix}_extract_{stamp}.csv"
     sinks.concat_csv(spark, parts, target, EXTRACT_COLUMNS)
     sinks.remove_own_folder(spark, parts)
-    return sinks.read_csv(spark, target, EXTRACT_COLUMNS)
+    return sinks.read_large_csv(spark, target, EXTRACT_COLUMNS)
 
 
 def stage_extract_files(spark: SparkSession, data_dir: str, target: str | None = None,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from admetrics.operators.layout import file_ranges, interleave, rewrite_table, store_keyed_table, store_table
 from admetrics.operators.reshape import flatten_values
 from admetrics.plans import jobs
+from admetrics.sources import sinks
 from admetrics.sources.sinks import write_table
 from tests.compare import normalized
 
@@ -93,3 +94,22 @@ def test_values_of_any_shape_are_found(spark):
         (0, "$.c"): ("object", "{}"), (0, "$.d"): ("null", None), (0, '$."e.f"."g h"'): ("number", "-2.5"), (0, '$."e.f".""'): ("string", "["),
         (1, "$"): ("array", "[]"), (2, "$"): ("string", "text"), (3, "$[0]"): ("array", "[]"), (3, "$[1].k"): ("array", "[]")}
     assert flatten_values(rows.limit(0), "json", ["id"]).count() == 0
+
+
+def test_large_csv_is_read_in_stretches(spark, tmp_path):
+    odd = ["a", None, 'say "hi"', "x\ny", "\n\n", '"\n"', "a,b\r\nc", ' "', "é\n" * 30, "line\n" * 200]  # made-up values
+    rows = [(str(i), odd[i % len(odd)], odd[i * 7 % 9]) for i in range(300)]
+    df = spark.createDataFrame(rows, "a string, b string, c string")
+    sinks.write_csv_parts(df.repartition(3), str(tmp_path / "parts"), header=False)
+    sinks.concat_csv(spark, str(tmp_path / "parts"), str(tmp_path / "all.csv"), df.columns)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (150, 1000, 1 << 27):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        try:
+            found = sinks.read_large_csv(spark, str(tmp_path / "all.csv"), df.columns)
+            assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+            assert size > 1000 or found.rdd.getNumPartitions() > 8
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+            spark.conf.unset("spark.sql.files.openCostInBytes")

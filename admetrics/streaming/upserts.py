@@ -19,18 +19,17 @@ def stream_upsert_insights(spark: SparkSession, data_dir: str, out: str | None =
 
     Each batch sets its rejected fields aside, reduces itself to the latest
     valid record per natural key, and merges that into the touched report-date
-    partitions. Replaying a batch after a failure leaves the same fact.
+    partitions. Replaying a batch after a failure leaves the same fact. Records
+    are read from their files for each output, as they take many times the room in memory.
     """
     folder = (out or run_folder(spark, "stream_upsert_insights")).rstrip("/")
     fact_path = f"{folder}/fact"
     source = stream_table(spark, data_dir, "insight_records", max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         write_batch(split_load_errors(batch), f"{folder}/quarantine", batch_id)
         rows = stored_fact_rows(batch, load_id, load_time)
         upsert_partitions(spark, fact_path, rows, FACT_KEY, STORED_ORDER, PARTITION_COL, f"{folder}/staging")
-        batch.unpersist()
 
     run_available(source.writeStream.foreachBatch(per_batch), f"{folder}/_checkpoint")
     if not path_exists(spark, fact_path):  # no input yet

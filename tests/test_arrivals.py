@@ -13,7 +13,7 @@ from admetrics.plans import extract, jobs
 from admetrics.schemas import FACT_COLUMNS, FACT_KEY
 from admetrics.sources import sinks
 from admetrics.sources.tables import Tables
-from admetrics.streaming import delivery
+from admetrics.streaming import delivery, upserts
 from tests.compare import normalized
 
 
@@ -176,3 +176,11 @@ def test_a_load_stores_errors_and_tracker_beside_the_fact(spark, request, which,
     assert normalized(spark.read.parquet(f"{out}/load_errors").select(errors.columns).collect()) == normalized(errors.collect())
     assert normalized(spark.read.parquet(f"{out}/load_tracker").select(tracker.columns).collect()) == normalized(tracker.collect())
     assert sorted(p.name for p in (tmp_path / "load").iterdir()) == ["fact", "load_errors", "load_tracker"]
+
+
+def test_streamed_records_are_not_held_in_memory(spark, smallest, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a batch of records was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    assert upserts.stream_upsert_insights(spark, smallest, out=str(tmp_path)).count() > 0

@@ -24,6 +24,7 @@ from admetrics.llm.tables import settled, stored
 
 COUNTERS = 1 << 22  # only the order of tokens depends on it, not the result
 COUNTED_TOGETHER = 1 << 12
+RANK_BITS = 41  # of a token's rank tell equally common tokens apart
 HOT_TOKEN = 512  # documents; these tokens are never gathered in one task
 PAIRED_DOCUMENTS = 64
 TILE = 1024
@@ -35,19 +36,31 @@ def _narrow(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _set_blocks(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ascending distinct n-gram hashes of some texts after one another, and where each text's begin and end."""
+    for block in words.word_blocks(texts):
+        tokens, sets = words.shingles(block.hashes, size), []
+        rows = block.rows.tolist()
+        for a, b in zip(rows[:-1], rows[1:]):
+            own = np.sort(tokens[a:b - size + 1] if b - a >= size else words.shingles(block.hashes[a:b], size))
+            sets += own[:1], own[1:][own[1:] != own[:-1]]
+        yield np.concatenate(sets), np.cumsum([0, *map(len, sets)])[::2]
+
+
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The ascending distinct n-gram hashes of each text."""
-    for block in words.word_blocks(texts):
-        for a, b in zip(block.rows[:-1], block.rows[1:]):
-            yield np.unique(words.shingles(block.hashes[a:b], size))
+    for tokens, ends in _set_blocks(texts, size):
+        yield from np.split(tokens, ends[1:-1])
 
 
-def _set_id(tokens: np.ndarray) -> int:
-    """A 63-bit hash of a set."""
-    if not len(tokens):
-        return -1
-    total = words.mix(tokens, 11).sum(dtype=np.uint64) ^ np.uint64(len(tokens))
-    return int(words.mix(np.array([total]))[0] >> np.uint64(1))
+def _set_ids(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 63-bit hash of each set, -1 for empty ones."""
+    sizes = np.diff(ends)
+    ids, full = np.full(len(sizes), -1, np.int64), sizes > 0
+    if full.any():
+        totals = np.add.reduceat(words.mix(tokens, 11), ends[:-1][full]) ^ sizes[full].astype(np.uint64)
+        ids[full] = (words.mix(totals) >> np.uint64(1)).astype(np.int64)
+    return ids
 
 
 def token_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -61,8 +74,8 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            tokens = np.concatenate([np.empty(0, np.uint64), *_sets(batch.column(0).unique(), size)])
-            total += np.bincount(_counter(tokens), minlength=COUNTERS)
+            counters = [_counter(tokens) for tokens, _ in _set_blocks(batch.column(0).unique(), size)]
+            total += np.bincount(np.concatenate([np.empty(0, np.int64), *counters]), minlength=COUNTERS)
         parts = total.reshape(-1, COUNTED_TOGETHER)
         packed = [part.astype(np.min_scalar_type(part.max())).tobytes() for part in parts]
         yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array(packed, pa.binary())], names=["part", "counts"])
@@ -83,17 +96,23 @@ def _counter(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(65 - COUNTERS.bit_length())).astype(np.int64)
 
 
-def _rarest(tokens: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
-    """The `length` tokens that come first if rare ones do. The lowest bit tells whether very many documents have them."""
-    level = counts[_counter(tokens)]
-    first = np.lexsort((words.mix(tokens, 1), level))[:length]
-    return tokens[first] >> np.uint64(1) << np.uint64(1) | (level[first] >= HOT_TOKEN).astype(np.uint64)
+def _ranks(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A number for each token that is lower for rarer ones and stands for the token from then on.
+
+    Tokens that share a number only add candidates.
+    """
+    level = np.minimum(counts[_counter(tokens)], (1 << 63 - RANK_BITS) - 1).astype(np.uint64)
+    return level << np.uint64(RANK_BITS) | words.mix(tokens, 1) >> np.uint64(64 - RANK_BITS)
+
+
+def _least(values: np.ndarray, length: int) -> np.ndarray:
+    """The `length` least values, the greatest of them last."""
+    return np.partition(values, length - 1)[:length]
 
 
-def _lowest(tokens: np.ndarray, length: int) -> np.ndarray:
-    """The `length` lowest of a set's short hashes, ascending; if these are all, the highest possible number follows."""
-    hashes = np.unique(words.mix(tokens, 2) >> np.uint64(33))
-    return hashes[:length] if len(hashes) > length else np.append(hashes, np.uint64(2**31 - 1))
+def _lowest(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The `length` lowest of a set's short hashes, the highest last; if these are all, the highest possible number follows."""
+    return _least(hashes, length) if len(hashes) > length else np.append(hashes, np.uint64(2**31 - 1))
 
 
 def _lists(arrays: list[np.ndarray], kind: type) -> pa.Array:
@@ -113,18 +132,20 @@ def set_profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
         none = np.empty(0, np.uint64)
         for batch in batches:
             nodes, sizes, first, lowest, seen = [], [], [], [], set()
-            for tokens, linked in zip(_sets(batch.column(1), size), batch.column(0).is_valid().to_pylist()):
-                node = _set_id(tokens)
-                new = linked and node >= 0 and node not in seen
-                length = len(tokens) - (percent * len(tokens) + 99) // 100 + 1  # similar sets share one of so many
-                first.append(_rarest(tokens, counts.value, length) if new else none)
-                lowest.append(_lowest(tokens, 2 * length) if new else none)
-                if new:
-                    seen.add(node)
-                nodes.append(node)
-                sizes.append(len(tokens))
+            linked = iter(batch.column(0).is_valid().to_pylist())
+            for tokens, ends in _set_blocks(batch.column(1), size):
+                ranks, hashes, own = _ranks(tokens, counts.value), words.mix(tokens, 2) >> np.uint64(33), _set_ids(tokens, ends).tolist()
+                for node, a, b in zip(own, ends[:-1].tolist(), ends[1:].tolist()):
+                    new = next(linked) and node >= 0 and node not in seen
+                    length = b - a - (percent * (b - a) + 99) // 100 + 1  # similar sets share one of so many
+                    first.append(_least(ranks[a:b], length) if new else none)
+                    lowest.append(_lowest(hashes[a:b], 2 * length) if new else none)
+                    if new:
+                        seen.add(node)
+                nodes += own
+                sizes += np.diff(ends).tolist()
             yield pa.record_batch([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                   _lists([t.view(np.int64) for t in first], np.int64), _lists(lowest, np.int32)],
+                                   _lists(first, np.int64), _lists(lowest, np.int32)],
                                   names=["doc_id", "node", "size", "first", "lowest"])
 
     return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, node long, size long, first array<long>, lowest array<int>")
@@ -144,12 +165,12 @@ def candidate_edges(profiles: DataFrame, percent: int) -> DataFrame:
     """(a, b): edges that connect all documents which may be similar, directly or through others."""
     spark = profiles.sparkSession
     known = profiles.where("doc_id is not null and size(first) > 0")
-    entries = known.select(F.explode("first").alias("token"), "node", "size")
-    same = Window.partitionBy("token")
-    hot = F.col("token").bitwiseAND(F.lit(1)) == 1
-    hubs = entries.where(hot).groupBy("token").agg(F.min("node").alias("hub"))
-    gathered = entries.where(hot).join(hubs, "token").where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    shared = settled(spark, lambda: entries.where(~hot).withColumns({
+    same, hot = Window.partitionBy("token"), F.lit(HOT_TOKEN << RANK_BITS)
+    common = known.where(F.element_at("first", -1) >= hot).select(F.explode("first").alias("token"), "node").where(F.col("token") >= hot)
+    hubs = common.groupBy("token").agg(F.min("node").alias("hub"))
+    gathered = common.join(hubs, "token").where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    entries = known.select(F.explode("first").alias("token"), "node", "size").where(F.col("token") < hot)
+    shared = settled(spark, lambda: entries.withColumns({
         "hub": F.min("node").over(same), "_last": F.max("node").over(same), "n": F.count("*").over(same)
     }).where("hub < _last").drop("_last"), "shared_tokens")
     few = shared.where(F.col("n") <= PAIRED_DOCUMENTS).select("token", "node", "size")
@@ -173,7 +194,7 @@ def _link(rows: pa.Table, size: int, percent: int) -> pa.Table:
     """
     found = {}
     for node, known, tokens in zip(rows["node"].to_pylist(), rows["known"].to_pylist(), _sets(rows["text"], size)):
-        if _set_id(tokens) == node:  # another text may share the document's id
+        if _set_ids(tokens, np.array([0, len(tokens)]))[0] == node:  # another text may share the document's id
             found[node] = known, tokens
     if not found:
         return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})

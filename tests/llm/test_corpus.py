@@ -9,11 +9,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from admetrics.llm import chat, decontaminate, language, packing, quality, queries, rules, similar, token_counts, url_filter, warc
+from admetrics.llm import chat, decontaminate, language, packing, quality, queries, rules, similar, token_counts, url_filter, warc, words
 from admetrics.session import configure
 
 DOCS = "doc_id long, text string"
@@ -92,6 +93,16 @@ def test_common_tokens_are_counted_over_all_texts(spark):
     assert similar.token_counts(frame(spark, []), 4).max() == 0
 
 
+def test_many_texts_are_cut_into_runs_of_words_at_once(monkeypatch):
+    texts = [prose(k, 9) for k in range(500)] + ["", None, "a b", "so it goes " * 5]
+    hashes = [block.hashes for text in texts for block in words.word_blocks(pa.array([text], pa.string()))]
+    expected = [np.unique(words.shingles(own, 4)).tolist() for own in hashes]
+    calls, cut = [], words.shingles
+    monkeypatch.setattr(words, "shingles", lambda *args: calls.append(1) or cut(*args))
+    assert [own.tolist() for own in similar._sets(pa.array(texts), 4)] == expected
+    assert len(calls) < 10
+
+
 @pytest.mark.parametrize("tile", [similar.TILE, 10])
 def test_similar_documents_agree_with_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(similar, "TILE", tile)  # small tiles: the family spans many
